@@ -32,7 +32,7 @@ def brazilian_number(c: str | Column) -> tuple[Column, Column]:
     cleaned = F.replace(
         F.regexp_replace(F.regexp_replace(stripped, "[\r\n]", ""), r"\.", ""), F.lit(","), F.lit(".")
     )
-    parsed = F.try_cast(cleaned, schemas.QTY)
+    parsed = cleaned.try_cast(schemas.QTY)
     is_empty = col_(c).isNull() | (stripped == "")
     value = F.when(is_empty, F.lit(0).cast(schemas.QTY)).otherwise(parsed)
     return value, value.isNotNull()
@@ -80,8 +80,8 @@ def clean_quantities(feed: DataFrame) -> DataFrame:
     return feed.select(
         "seq",
         qty.alias("qty_value"),
-        F.try_cast(lines, "int").alias("process_lines_int"),
-        (qty_ok & lines_ok & F.try_cast(lines, "int").isNotNull()).alias("ok"),
+        lines.try_cast("int").alias("process_lines_int"),
+        (qty_ok & lines_ok & lines.try_cast("int").isNotNull()).alias("ok"),
     )
 
 

@@ -231,7 +231,7 @@ def scan_log_rows(allocated: DataFrame, new_lines: DataFrame, now: dt.datetime)
         F.when(damaged, q).otherwise(_zero()).alias("damaged_qty"),
         F.col("running_volume").cast("int").alias("volume"),
         "operator_id",
-        F.try_cast(_user_token(), "bigint").alias("user_id"),
+        _user_token().try_cast("bigint").alias("user_id"),
         F.lit("F").alias("print_flag"), F.lit(0).alias("print_qty"), F.lit("I").alias("status"),
         now_col.alias("created_at"), now_col.alias("started_at"), now_col.alias("updated_at"),
     )
