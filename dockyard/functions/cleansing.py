@@ -43,7 +43,7 @@ def day_first_date(c: str | Column) -> Column:
     c = col_(c)
     text = strip_ws(c)
     usable = c.isNotNull() & (text != "") & (c != EMPTY_DATE_MASK) & (F.upper(text) != "NULL")
-    return F.when(usable, F.try_to_date(text, F.lit(INPUT_DAY_FIRST)))
+    return F.when(usable, F.try_to_date(text, INPUT_DAY_FIRST))
 
 
 def iso_timestamp(c: str | Column) -> Column:
@@ -53,7 +53,7 @@ def iso_timestamp(c: str | Column) -> Column:
 
 def iso_date(c: str | Column) -> Column:
     """Read 'yyyy-MM-dd' text; blank or unreadable text gives NULL."""
-    return F.try_to_date(strip_ws(col_(c)), F.lit(ISO_DATE))
+    return F.try_to_date(strip_ws(col_(c)), ISO_DATE)
 
 
 def format_report_dates(df: DataFrame, dates: list[str], timestamps: list[str]) -> DataFrame:
