@@ -110,7 +110,7 @@ SELECT reference, waybill,
        coalesce(bool_or(qty > 0 AND revised_qty = 0), false) AS found,
        count(*) FILTER (WHERE qty > 0 AND revised_qty = 0) AS missing_count,
        coalesce(bool_or(qty > 0 AND revised_qty = 0 AND
-           len(list_filter(string_split(coalesce(operator_id, ''), ','), lambda t: regexp_replace(t, '^\s+|\s+$', '', 'g') <> '')) > 1), false)
+           len(list_filter(string_split(coalesce(operator_id, ''), ','), lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g') <> '')) > 1), false)
          AS multi_operator
 FROM receipt_lines GROUP BY reference, waybill
 """
