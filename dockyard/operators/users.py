@@ -98,3 +98,63 @@ def block_users(users: DataFrame, ids: DataFrame, now: dt.datetime) -> DataFrame
                     .otherwise(F.col("updated_at")))
         .drop("_hit")
     )
+
+
+def upkeep_users(users: DataFrame, commands: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply a day's user commands in ``seq`` order and keep a change history.
+
+    Commands (``seq``, ``mode``, ``id``, ``name``, ``user_type``): 'insert'
+    appends a user ('I', new id, no duplicate check); 'update' sets the type
+    where id and name match; 'block' marks the user deleted. Other modes are
+    rejected. Returns ``(next_users, actions, history)``; history has one row
+    per changed field: ``id``, ``seq``, ``field``, ``old_value``,
+    ``new_value``, ``changed_at``.
+    """
+    now_col = F.lit(now).cast("timestamp_ntz")
+    known = users.select("id", F.col("name").alias("_stored_name"))
+    cmds = commands.join(known, "id", "left")
+    matched = (F.col("mode") == "update") & true_or_false(F.col("name") == F.col("_stored_name"))
+    blocked = (F.col("mode") == "block") & F.col("_stored_name").isNotNull()
+    actions = cmds.select(
+        "seq", "mode", "id",
+        F.when(F.col("mode") == "insert", "inserted").when(matched, "updated").when(blocked, "blocked")
+        .when(F.col("mode").isin("update", "block"), "no_match").otherwise("rejected").alias("action"),
+        "user_type",
+    )
+    effective = actions.filter(F.col("action").isin("updated", "blocked"))
+    # Per user and field, the changes in order; the old value is the previous change or the stored value.
+    changes = effective.select(
+        "id", "seq",
+        F.when(F.col("action") == "updated", F.lit("user_type")).otherwise(F.lit("status")).alias("field"),
+        F.when(F.col("action") == "updated", F.col("user_type")).otherwise(F.lit("E")).alias("new_value"),
+    )
+    stored = users.select("id", F.col("user_type").alias("_type0"), F.col("status").alias("_status0"))
+    from pyspark.sql import Window
+    ordered = Window.partitionBy("id", "field").orderBy("seq")
+    history = (
+        changes.join(stored, "id")
+        .withColumn("_prev", F.lag("new_value").over(ordered))
+        .select(
+            "id", "seq", "field",
+            F.coalesce(F.col("_prev"), F.when(F.col("field") == "user_type", F.col("_type0"))
+                       .otherwise(F.col("_status0"))).alias("old_value"),
+            "new_value", now_col.alias("changed_at"),
+        )
+        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+    final = changes.groupBy("id", "field").agg(F.max_by("new_value", "seq").alias("_v")).groupBy("id").agg(
+        F.max(F.when(F.col("field") == "user_type", F.col("_v"))).alias("_type"),
+        F.max(F.when(F.col("field") == "status", F.col("_v"))).alias("_status"),
+    )
+    touched = F.col("_type").isNotNull() | F.col("_status").isNotNull()
+    updated = users.join(final, "id", "left").select(
+        "id", "name", F.coalesce("_type", "user_type").alias("user_type"), "has_password",
+        F.coalesce("_status", "status").alias("status"),
+        F.when(touched, now_col).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    start = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    inserted = assign_consecutive_ids(commands.filter(F.col("mode") == "insert"), "seq", int(start), "new_id").select(
+        F.col("new_id").alias("id"), "name", "user_type", F.lit(False).alias("has_password"),
+        F.lit("I").alias("status"), now_col.alias("updated_at"),
+    )
+    return updated.unionByName(inserted), actions.select("seq", "id", "mode", "action"), history

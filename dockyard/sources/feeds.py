@@ -71,3 +71,22 @@ def read_feed(spark: SparkSession, kind: str, path: str) -> tuple[DataFrame, Dat
     """Read one JSON-lines upload folder: ``(typed valid records, quarantined records)``."""
     checked = check_feed(spark, kind, path)
     return typed_records(checked, kind), quarantined_records(checked)
+
+
+def intake(spark: SparkSession, folders: dict[str, str]) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    """Validate several upload folders by kind.
+
+    Returns ``(report, quarantine, typed)``: one report row per record
+    (``feed``, ``seq``, ``valid``), the invalid records with their raw text,
+    and the typed valid records of each feed.
+    """
+    report = quarantine = None
+    typed: dict[str, DataFrame] = {}
+    for kind, path in folders.items():
+        checked = check_feed(spark, kind, path)
+        rows = checked.select(F.lit(kind).alias("feed"), F.col("_t.seq").cast("long").alias("seq"), "valid")
+        bad = quarantined_records(checked).withColumn("feed", F.lit(kind))
+        typed[kind] = typed_records(checked, kind)
+        report = rows if report is None else report.unionByName(rows)
+        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
+    return report, quarantine, typed
