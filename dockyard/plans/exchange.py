@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockyard import schemas
 from dockyard.operators.movements import normalize_movements
 from dockyard.plans import settings as cfg
 from dockyard.sources import sinks, store
@@ -29,7 +28,8 @@ FROM movements
 """
 
 LISTING_SCHEMA = (
-    "id long, reference string, waybill string, pn string, qty string, revised_qty string, operator_id string, "
+    "id long, reference string, waybill string, pn string, qty decimal(18,4), revised_qty decimal(18,4), "
+    "operator_id string, "
     "status string, grn1 string, grn3 string, process_date string, created_at string, ended_at string"
 )
 
@@ -39,9 +39,7 @@ def listing_export_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     path = store.new_location(spark, "listing_export")
     sinks.export_listing(t.receipt_lines, path)
-    back = spark.read.schema(LISTING_SCHEMA).json(path)
-    return back.select(*[back[c].cast(schemas.QTY).alias(c) if c in ("qty", "revised_qty") else back[c]
-                         for c in back.columns])
+    return spark.read.schema(LISTING_SCHEMA).json(path)
 
 
 LISTING_EXPORT_SQL = """

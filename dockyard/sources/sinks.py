@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockyard.functions.cleansing import format_report_dates
 from dockyard.operators.movements import normalize_movements
@@ -23,11 +22,10 @@ def listing_rows(lines: DataFrame) -> DataFrame:
 def export_listing(lines: DataFrame, path: str) -> None:
     """Write the listing as JSON lines, every field present and NULL written as ``null``.
 
-    Quantities are written as text so that the decimals read back exactly.
+    Quantities are JSON numbers with four decimals, so a reader that declares
+    ``decimal(18,4)`` gets the stored values back exactly.
     """
-    rows = listing_rows(lines).withColumn("qty", F.col("qty").cast("string")) \
-        .withColumn("revised_qty", F.col("revised_qty").cast("string"))
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    listing_rows(lines).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def append_movements(events: DataFrame, path: str, now: dt.datetime) -> None:
