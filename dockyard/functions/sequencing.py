@@ -63,11 +63,14 @@ def running_aggregates(
     """
     aggs = {"sum": F.sum, "max": F.max}
     blocked = rows.withColumn("_block", _block(order_col, block_width))
+    # One shuffle on (keys, block): the in-block windows, the per-block totals
+    # and the join back all reuse that partitioning.
     in_block = Window.partitionBy(*keys, "_block").orderBy(order_col)
+    windowed = blocked
     for i, (value, _out, how, inclusive) in enumerate(specs):
         frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        blocked = blocked.withColumn(f"_within{i}", aggs[how](value).over(frame))
-    per_block = blocked.groupBy(*keys, "_block").agg(
+        windowed = windowed.withColumn(f"_within{i}", aggs[how](value).over(frame))
+    per_block = windowed.groupBy(*keys, "_block").agg(
         *[aggs[how](value).alias(f"_blk{i}") for i, (value, _o, how, _inc) in enumerate(specs)]
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +79,7 @@ def running_aggregates(
         *[aggs[how](f"_blk{i}").over(earlier_blocks).alias(f"_prior{i}")
           for i, (_v, _o, how, _inc) in enumerate(specs)],
     )
-    out = blocked.join(prior, [*keys, "_block"])
+    out = windowed.join(prior, [*keys, "_block"])
     for i, (value, out_col, how, _inc) in enumerate(specs):
         p, w = F.col(f"_prior{i}"), F.col(f"_within{i}")
         if how == "sum":

@@ -52,12 +52,13 @@ def _q(c: str | Column) -> Column:
 def classify_scans(scans: DataFrame, lines: DataFrame) -> DataFrame:
     """Tag each scan with its outcome and, for rejects, the reason.
 
-    A scan with ``line_id`` 0 opens a new line. Any other scan is accepted
-    only when a line has that id, is not deleted (NULL status is live) and has
-    the same reference, waybill and part (exact text); otherwise it is
-    rejected as 'unknown_id', 'deleted_line' or 'key_mismatch', in that order.
-    Accepted scans carry the line's expectation ``_p``, opening balance
-    ``_b0`` and stored volume ``_v0``.
+    A scan with ``line_id`` 0 opens a new line and never meets the line
+    table, so those scans (however many) add nothing to the join. Any other
+    scan is accepted only when a line has that id, is not deleted (NULL status
+    is live) and has the same reference, waybill and part (exact text);
+    otherwise it is rejected as 'unknown_id', 'deleted_line' or
+    'key_mismatch', in that order. Accepted scans carry the line's
+    expectation ``_p``, opening balance ``_b0`` and stored volume ``_v0``.
     """
     target = lines.select(
         F.col("id").alias("line_id"),
@@ -68,26 +69,27 @@ def classify_scans(scans: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("volume"), F.lit(0)).alias("_v0"),
         F.lit(True).alias("_found"),
     )
-    joined = scans.join(target, "line_id", "left")
+    known = scans.filter(F.col("line_id") != 0).join(target, "line_id", "left")
     same_key = (
         (F.col("reference") == F.col("_l_reference"))
         & (F.col("waybill") == F.col("_l_waybill"))
         & (F.col("pn") == F.col("_l_pn"))
     )
     reason = (
-        F.when(F.col("line_id") == 0, F.lit(None))
-        .when(F.col("_found").isNull(), F.lit("unknown_id"))
+        F.when(F.col("_found").isNull(), F.lit("unknown_id"))
         .when(true_or_false(F.col("_l_status") == "E"), F.lit("deleted_line"))
         .when(~true_or_false(same_key), F.lit("key_mismatch"))
     )
-    outcome = (
-        F.when(F.col("line_id") == 0, F.lit("new_line"))
-        .when(reason.isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("allocated"))
-    )
-    return joined.withColumn("reason", reason).withColumn("outcome", outcome).drop(
-        "_l_reference", "_l_waybill", "_l_pn", "_l_status", "_found"
+    known = known.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNotNull(), F.lit("rejected")).otherwise(F.lit("allocated"))
+    ).drop("_l_reference", "_l_waybill", "_l_pn", "_l_status", "_found")
+    new = scans.filter(F.col("line_id") == 0).select(
+        "*",
+        F.lit(None).cast(schemas.QTY).alias("_p"), F.lit(None).cast(schemas.QTY).alias("_b0"),
+        F.lit(None).cast("int").alias("_v0"),
+        F.lit(None).cast("string").alias("reason"), F.lit("new_line").alias("outcome"),
     )
+    return known.unionByName(new)
 
 
 def scan_rejects(scans: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,44 +108,48 @@ def allocate_scans(scans: DataFrame, lines: DataFrame, excess: str = "cumulative
     to this scan). Rejected scans carry NULL quantities and labels; new-line
     scans are undeclared in full.
     """
+    return allocate_classified(classify_scans(scans, lines), excess)
+
+
+def allocate_classified(tagged: DataFrame, excess: str = "cumulative") -> DataFrame:
+    """``allocate_scans`` over the output of ``classify_scans``.
+
+    The classified scans are read twice (rows and per-block totals); a job
+    that publishes them first reads a written table twice instead of
+    repeating the join with the line table.
+    """
     if excess not in ("cumulative", "incremental"):
         raise ValueError("excess must be 'cumulative' or 'incremental'")
-    tagged = classify_scans(scans, lines)
-    accepted = tagged.filter(F.col("outcome") == "allocated")
-    others = tagged.filter(F.col("outcome") != "allocated")
-
+    accepted = F.col("outcome") == "allocated"
+    counted = tagged.withColumn("_acc_qty", F.when(accepted, F.col("qty"))).withColumn(
+        "_acc_vol", F.when(accepted, F.col("volume")))
     running = running_aggregates(
-        accepted, ["line_id"], "seq",
-        [("qty", "_earlier", "sum", False), ("volume", "_vol", "max", True)],
+        counted, ["line_id"], "seq",
+        [("_acc_qty", "_earlier", "sum", False), ("_acc_vol", "_vol", "max", True)],
     )
+    is_new = F.col("outcome") == "new_line"
     q, p = F.col("qty"), F.col("_p")
     b = (F.col("_b0") + F.coalesce(F.col("_earlier"), _zero())).cast(schemas.QTY)
     d = b + q - p
     undeclared_case, standard_case, full_case = p <= 0, d <= 0, d >= q
     full_excess = d if excess == "cumulative" else q
-    allocated = running.select(
-        *tagged.columns,
-        b.alias("counted_before"),
-        F.when(undeclared_case | full_case, _zero()).when(standard_case, q).otherwise(q - d)
-        .cast(schemas.QTY).alias("standard_qty"),
-        F.when(undeclared_case | standard_case, _zero()).when(full_case, full_excess).otherwise(d)
-        .cast(schemas.QTY).alias("excess_qty"),
-        F.when(undeclared_case, q).otherwise(_zero()).cast(schemas.QTY).alias("undeclared_qty"),
-        F.when(undeclared_case, "F").when(standard_case, "N").when(full_case, "L").otherwise("NL")
-        .alias("labels"),
-        F.greatest(F.col("_v0"), F.coalesce(F.col("_vol"), F.lit(0))).alias("running_volume"),
-    )
-    is_new = F.col("outcome") == "new_line"
-    rest = others.select(
+
+    def share(allocated_value: Column, new_value: Column) -> Column:
+        return F.when(accepted, allocated_value).when(is_new, new_value).cast(schemas.QTY)
+
+    return running.select(
         *tagged.columns,
-        F.when(is_new, _zero()).alias("counted_before"),
-        F.when(is_new, _zero()).alias("standard_qty"),
-        F.when(is_new, _zero()).alias("excess_qty"),
-        F.when(is_new, _q("qty")).alias("undeclared_qty"),
-        F.when(is_new, F.lit("F")).alias("labels"),
-        F.when(is_new, F.col("volume")).alias("running_volume"),
-    )
-    return allocated.unionByName(rest)
+        share(b, _zero()).alias("counted_before"),
+        share(F.when(undeclared_case | full_case, _zero()).when(standard_case, q).otherwise(q - d), _zero())
+        .alias("standard_qty"),
+        share(F.when(undeclared_case | standard_case, _zero()).when(full_case, full_excess).otherwise(d), _zero())
+        .alias("excess_qty"),
+        share(F.when(undeclared_case, q).otherwise(_zero()), q).alias("undeclared_qty"),
+        F.when(accepted, F.when(undeclared_case, "F").when(standard_case, "N").when(full_case, "L")
+               .otherwise("NL")).when(is_new, F.lit("F")).alias("labels"),
+        F.when(accepted, F.greatest(F.col("_v0"), F.coalesce(F.col("_vol"), F.lit(0))))
+        .when(is_new, F.col("volume")).alias("running_volume"),
+    ).drop("_acc_qty", "_acc_vol")
 
 
 def allocation_report(allocated: DataFrame) -> DataFrame:

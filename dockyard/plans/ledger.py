@@ -101,14 +101,20 @@ LABEL_ROW_COLUMNS = [
 ]
 
 
+def publish_allocation(t: Tables) -> DataFrame:
+    """Classify and allocate the batch, publishing each step so later steps read written tables."""
+    classified = store.publish(ledger.classify_scans(t.scans, t.receipt_lines), "classified_scans")
+    return store.publish(ledger.allocate_classified(classified), "scan_allocation")
+
+
 def label_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label rows a batch of counts appends to the scan log, with new log ids."""
     t = Tables(spark, base_dir)
-    allocated = store.publish(ledger.allocate_scans(t.scans, t.receipt_lines), "scan_allocation")
+    allocated = publish_allocation(t)
     new_lines = ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME)
-    rows = store.publish(_numbered_label_rows(t, allocated, new_lines), "scan_log_appended")
-    store.publish(t.scan_log.unionByName(conform(rows, "scan_log")), "scan_log")
-    return rows.select(*LABEL_ROW_COLUMNS)
+    rows = _numbered_label_rows(t, allocated, new_lines)
+    appended = store.publish(conform(rows, "scan_log", keep=["seq", "part"]), "scan_log_appended")
+    return appended.select(*LABEL_ROW_COLUMNS)
 
 
 POSTED_COLUMNS = [
@@ -125,12 +131,12 @@ def scan_posting_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     with audit.stopwatch() as elapsed:
-        allocated = store.publish(ledger.allocate_scans(t.scans, t.receipt_lines), "scan_allocation")
+        allocated = publish_allocation(t)
         new_lines = store.publish(
             ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME), "undeclared_lines"
         )
         rows = _numbered_label_rows(t, allocated, new_lines)
-        store.publish(t.scan_log.unionByName(conform(rows, "scan_log")), "scan_log")
+        store.publish(conform(rows, "scan_log"), "scan_log_appended")
         posted = store.publish(ledger.post_scans(t.receipt_lines, allocated, cfg.RUN_TIME), "posted_lines")
         next_lines = ledger.replace_rows(t.receipt_lines, conform(posted, "receipt_lines")).unionByName(
             conform(new_lines, "receipt_lines"))

@@ -63,10 +63,10 @@ def table_row_counts(spark: SparkSession, base_dir: str, names: list[str]) -> Da
     return out
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """``df`` with exactly the declared columns of table ``name``; absent columns are NULL."""
+def conform(df: DataFrame, name: str, keep: list[str] | None = None) -> DataFrame:
+    """``df`` with exactly the declared columns of table ``name`` (absent ones NULL), plus ``keep``."""
     present = set(df.columns)
     return df.select(*[
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schemas.TABLES[name].fields
-    ])
+    ], *(keep or []))
