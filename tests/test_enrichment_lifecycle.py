@@ -214,8 +214,10 @@ def test_listing_export_round_trip_keeps_nulls(spark):
                                                   created_at=dt.datetime(2026, 1, 5, 8, 9, 10, 500))])
     out = os.path.join(tempfile.mkdtemp(prefix="dockyard-listing-"), "listing")
     sinks.export_listing(lines, out)
-    text = open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".json")][0]).read()
-    obj = json.loads(text.splitlines()[0])
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".json"))
+    objects = [json.loads(t) for t in text.splitlines() if t.strip()]
+    assert len(objects) == 1
+    obj = objects[0]
     assert set(obj) == set(sinks.LISTING_FIELDS) and obj["revised_qty"] is None and obj["ended_at"] is None
     assert obj["grn1"] == "05/01/2026" and obj["created_at"] == "05/01/2026 08:09:10"
     assert D(str(obj["qty"])) == D("1.2345")
