@@ -13,9 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-# Width of an ordering-column block. A block holds at most this many rows, and
-# a key spans at most (range of the ordering column / width) blocks.
-DEFAULT_BLOCK_WIDTH = 1 << 16
+# Average number of rows per ordering-column block. The block width is derived
+# from the data so that this holds whether the ordering column is a dense
+# counter or widely spaced values.
+ROWS_PER_BLOCK = 1 << 16
+
+
+def auto_block_width(rows: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Width of an ordering-column range holding ``rows_per_block`` rows on average (one aggregate)."""
+    n, lo, hi = rows.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
+    if not n:
+        return 1
+    span = int(hi) - int(lo) + 1
+    return max(1, -(-span * rows_per_block // int(n)))
 
 
 def _block(order_col: str, width: int) -> Column:
@@ -24,7 +34,7 @@ def _block(order_col: str, width: int) -> Column:
 
 def assign_consecutive_ids(
     rows: DataFrame, order_col: str, start: Column | int, id_col: str = "new_id",
-    block_width: int = DEFAULT_BLOCK_WIDTH,
+    block_width: int | None = None,
 ) -> DataFrame:
     """Give ``rows`` ids ``start + 1, start + 2, ...`` following ``order_col`` exactly.
 
@@ -32,7 +42,8 @@ def assign_consecutive_ids(
     block's offset is the running count of the blocks before it, computed over
     one row per block rather than over the data rows.
     """
-    blocked = rows.withColumn("_block", _block(order_col, block_width))
+    width = block_width if block_width is not None else auto_block_width(rows, order_col)
+    blocked = rows.withColumn("_block", _block(order_col, width))
     counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_block",
@@ -52,7 +63,7 @@ def assign_consecutive_ids(
 
 def running_aggregates(
     rows: DataFrame, keys: list[str], order_col: str,
-    specs: list[tuple[str, str, str, bool]], block_width: int = DEFAULT_BLOCK_WIDTH,
+    specs: list[tuple[str, str, str, bool]], block_width: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order_col`` order.
 
@@ -62,7 +73,8 @@ def running_aggregates(
     The result column keeps the type of ``value_col``.
     """
     aggs = {"sum": F.sum, "max": F.max}
-    blocked = rows.withColumn("_block", _block(order_col, block_width))
+    width = block_width if block_width is not None else auto_block_width(rows, order_col)
+    blocked = rows.withColumn("_block", _block(order_col, width))
     # One shuffle on (keys, block): the in-block windows, the per-block totals
     # and the join back all reuse that partitioning.
     in_block = Window.partitionBy(*keys, "_block").orderBy(order_col)

@@ -112,3 +112,12 @@ def test_report_filters_reach_the_parquet_scan(spark):
     plan = _plan(report_jobs.part_line_search(spark, sf_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(pn), IsNotNull(status), Not(EqualTo(status,E)), EqualTo(pn," in plan
     assert "ReadSchema: struct<id:bigint,reference:string,waybill:string,pn:string,position:string,qty" in plan
+
+
+def test_block_width_adapts_to_widely_spaced_values(spark):
+    from dockyard.functions.sequencing import auto_block_width
+    df = spark.createDataFrame([(i * 1_000_000_007,) for i in range(300)], "seq long")
+    width = auto_block_width(df, "seq", rows_per_block=32)
+    assert 5 <= (299 * 1_000_000_007) // width + 1 <= 12
+    got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 0).collect())
+    assert [i for _s, i in got] == list(range(1, 301))
