@@ -9,12 +9,8 @@ neither loses nor repeats input.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dockyard import schemas
 from dockyard.functions.predicates import as_timestamp, between, is_live
@@ -73,66 +69,45 @@ def productivity_stream(spark: SparkSession, source: str, result: str, checkpoin
     return _run(writer)
 
 
-ALLOCATION_SCHEMA = (
-    "seq long, line_id long, outcome string, counted_before decimal(18,4), standard_qty decimal(18,4), "
-    "excess_qty decimal(18,4), undeclared_qty decimal(18,4), labels string"
-)
-BALANCE_SCHEMA = "counted decimal(18,4)"
-
-
-def _allocate_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Allocate one line's scans of a micro-batch in ``seq`` order, carrying its counted balance."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    balance = state.get[0] if state.exists else None
-    p = frame["_p"].iloc[0]
-    b = balance if balance is not None else frame["_b0"].iloc[0]
-    out_b, out_std, out_exc, out_und, labels = [], [], [], [], []
-    zero = type(b)(0)
-    for q in frame["qty"]:
-        d = b + q - p
-        if p <= 0:
-            row = (zero, zero, q, "F")
-        elif d <= 0:
-            row = (q, zero, zero, "N")
-        elif d >= q:
-            row = (zero, d, zero, "L")
-        else:
-            row = (q - d, d, zero, "NL")
-        out_b.append(b)
-        out_std.append(row[0])
-        out_exc.append(row[1])
-        out_und.append(row[2])
-        labels.append(row[3])
-        b = b + q
-    state.update((b,))
-    yield pd.DataFrame({
-        "seq": frame["seq"], "line_id": frame["line_id"], "outcome": "allocated", "counted_before": out_b,
-        "standard_qty": out_std, "excess_qty": out_exc, "undeclared_qty": out_und, "labels": labels,
-    })
+def _balance_path(state: str, batch_id: int) -> str:
+    return f"{state.rstrip('/')}/batch_id={batch_id}"
 
 
 def scan_allocation_stream(spark: SparkSession, source: str, lines: DataFrame, sink: str, checkpoint: str,
-                           files_per_batch: int | None = 1):
+                           files_per_batch: int | None = 1, state: str | None = None):
     """Allocate counts arriving in ``seq`` order against static receipt lines.
 
-    Each line's counted balance lives in the streaming state between
-    micro-batches; within a micro-batch a line's scans are applied in ``seq``
-    order. New-line and rejected scans need no state and pass straight to the
-    append sink.
+    Every micro-batch runs the batch allocation (``ledger.allocate_scans``),
+    so a hot line is split over blocks of arrival order just as in a batch
+    job. Each line's counted balance is carried between micro-batches in a
+    versioned table: micro-batch ``n`` reads the balances written by ``n - 1``
+    and writes its own under ``state/batch_id=n``. Allocations go to
+    ``sink/batch_id=n``. Both writes overwrite their folder, so a micro-batch
+    replayed after a failure replaces its output instead of repeating it, and
+    the query checkpoint decides which batches still have to run.
     """
-    scans = _source(spark, schemas.SCANS, source, files_per_batch)
-    tagged = ledger.classify_scans(scans, lines)
-    accepted = tagged.filter(F.col("outcome") == "allocated").select("seq", "line_id", "qty", "_p", "_b0")
-    allocated = accepted.groupBy("line_id").applyInPandasWithState(
-        _allocate_group, ALLOCATION_SCHEMA, BALANCE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    is_new = F.col("outcome") == "new_line"
-    zero = F.lit(0).cast(schemas.QTY)
-    others = tagged.filter(F.col("outcome") != "allocated").select(
-        "seq", "line_id", "outcome",
-        F.when(is_new, zero).alias("counted_before"), F.when(is_new, zero).alias("standard_qty"),
-        F.when(is_new, zero).alias("excess_qty"), F.when(is_new, F.col("qty").cast(schemas.QTY)).alias("undeclared_qty"),
-        F.when(is_new, F.lit("F")).alias("labels"),
-    )
-    writer = (allocated.unionByName(others).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", sink))
+    state = state or f"{checkpoint.rstrip('/')}_line_balances"
+    base_lines = lines.select("id", "reference", "waybill", "pn", "status", "qty", "revised_qty", "volume")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            prior = spark.read.parquet(_balance_path(state, batch_id - 1))
+        else:
+            prior = spark.createDataFrame([], "id long, counted decimal(18,4)")
+        opening = base_lines.join(prior, "id", "left").withColumn(
+            "revised_qty", F.coalesce(F.col("counted"), F.col("revised_qty"))).drop("counted")
+        out = f"{sink.rstrip('/')}/batch_id={batch_id}"
+        ledger.allocation_report(ledger.allocate_scans(batch, opening)).write.mode("overwrite").parquet(out)
+        accepted = spark.read.parquet(out).filter(F.col("outcome") == "allocated").select("seq", "line_id")
+        moved = (
+            batch.select("seq", "qty").join(accepted, "seq")
+            .groupBy(F.col("line_id").alias("id")).agg(F.sum("qty").alias("_add"))
+        )
+        touched = moved.join(opening.select("id", F.coalesce("revised_qty", F.lit(0)).alias("_open")), "id").select(
+            "id", (F.col("_open") + F.col("_add")).cast(schemas.QTY).alias("counted"))
+        balances = prior.join(touched.select("id"), "id", "left_anti").unionByName(touched)
+        balances.write.mode("overwrite").parquet(_balance_path(state, batch_id))
+
+    writer = (_source(spark, schemas.SCANS, source, files_per_batch).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(process))
     return _run(writer)
