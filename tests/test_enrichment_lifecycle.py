@@ -144,6 +144,7 @@ def test_mark_printed_uses_both_ids_independently(spark):
 
 
 def _users(spark):
+    # Made-up users for the test.
     return rows_df(spark, "users", [
         dict(id=1, name="Ana", user_type="operator", status="A", has_password=True),
         dict(id=2, name="Ana", user_type="lead", status="I", has_password=False),
