@@ -475,3 +475,34 @@ def distinct_parts_approx(scan_log: DataFrame, lg_config_k: int = 12) -> DataFra
         F.count(F.lit(1)).alias("row_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("pn", lg_config_k)).alias("distinct_parts"),
     )
+
+
+def putaway_backlog(scan_log: DataFrame, movements: DataFrame, now: str) -> DataFrame:
+    """Live label rows with no placement event yet, per shipment.
+
+    A placement event names its label row in ``log_id``; repeated events count
+    once. Per shipment: waiting rows and pieces, the oldest waiting row, and
+    the rows waiting under one day, one to three days and over three days at
+    ``now``.
+    """
+    placed = movements.select(F.col("log_id").alias("id")).distinct()
+    waiting = scan_log.filter(is_live("status")).join(placed, "id", "left_anti")
+    age_hours = (F.unix_micros(as_timestamp(now).cast("timestamp")) -
+                 F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return waiting.withColumn("_age", age_hours).groupBy(*SHIPMENT).agg(
+        F.count(F.lit(1)).alias("waiting_rows"),
+        F.sum("revised_qty").cast(schemas.SUM_QTY).alias("waiting_pieces"),
+        F.min("created_at").alias("oldest_created_at"),
+        F.count_if(F.col("_age") < 24).alias("under_1_day"),
+        F.count_if((F.col("_age") >= 24) & (F.col("_age") <= 72)).alias("from_1_to_3_days"),
+        F.count_if(F.col("_age") > 72).alias("over_3_days"),
+    )
+
+
+def operator_cancel_rate(scan_log: DataFrame) -> DataFrame:
+    """Label rows and cancelled (deleted) label rows per user and week of creation."""
+    week = F.date_trunc("week", F.col("created_at")).cast("date")
+    return scan_log.groupBy("user_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("label_rows"),
+        F.count_if(F.col("status") == "E").alias("cancelled_rows"),
+    ).withColumn("cancel_rate", F.round(F.col("cancelled_rows") / F.col("label_rows"), 6))

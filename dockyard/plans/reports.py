@@ -461,3 +461,35 @@ def table_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
 TABLE_LOAD_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in LOADED_TABLES
 )
+
+
+def putaway_backlog_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted label rows still waiting for a placement event, per shipment and age band."""
+    t = Tables(spark, base_dir)
+    return reports.putaway_backlog(t.scan_log, t.movements, cfg.RUN_TIME.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+PUTAWAY_BACKLOG_SQL = """
+WITH w AS (
+  SELECT s.*, (epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(s.created_at)) / 3600000000.0 AS age
+  FROM scan_log s
+  WHERE s.status IS NOT NULL AND s.status <> 'E'
+    AND NOT EXISTS (SELECT 1 FROM movements m WHERE m.log_id = s.id))
+SELECT reference, waybill, count(*) AS waiting_rows, CAST(sum(revised_qty) AS DECIMAL(28,4)) AS waiting_pieces,
+  min(created_at) AS oldest_created_at, count(*) FILTER (WHERE age < 24) AS under_1_day,
+  count(*) FILTER (WHERE age >= 24 AND age <= 72) AS from_1_to_3_days, count(*) FILTER (WHERE age > 72) AS over_3_days
+FROM w GROUP BY reference, waybill
+"""
+
+
+def operator_cancel_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each user's label rows that were cancelled, per week of creation."""
+    return reports.operator_cancel_rate(Tables(spark, base_dir).scan_log)
+
+
+OPERATOR_CANCEL_RATE_SQL = """
+SELECT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week, count(*) AS label_rows,
+  count(*) FILTER (WHERE status = 'E') AS cancelled_rows,
+  round(count(*) FILTER (WHERE status = 'E') / count(*), 6) AS cancel_rate
+FROM scan_log GROUP BY ALL
+"""

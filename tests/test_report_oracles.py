@@ -34,6 +34,8 @@ CASES = [
     (R.sync_user_export, R.SYNC_USER_EXPORT_SQL),
     (R.current_products_report, R.CURRENT_PRODUCTS_SQL),
     (R.table_load_report, R.TABLE_LOAD_SQL),
+    (R.putaway_backlog_report, R.PUTAWAY_BACKLOG_SQL),
+    (R.operator_cancel_rate_report, R.OPERATOR_CANCEL_RATE_SQL),
 ]
 
 
