@@ -130,6 +130,22 @@ def productivity(scan_log: DataFrame, start, end, finished: bool = False, by_hou
     )
 
 
+def order_productivity(df: DataFrame, order: int = 0) -> DataFrame:
+    """0: by user; 1: by user then hour; 2: by hour then user."""
+    if order == 1:
+        return df.orderBy("user_id", "hour")
+    if order == 2:
+        return df.orderBy("hour", "user_id")
+    return df.orderBy("user_id")
+
+
+def order_follow_up(df: DataFrame, order: int = 0) -> DataFrame:
+    """0: by posting date then user; 1: by user then posting date."""
+    if order == 1:
+        return df.orderBy("user_id", "posting_date")
+    return df.orderBy("posting_date", "user_id")
+
+
 def follow_up(lines: DataFrame, scan_log: DataFrame, start, end) -> DataFrame:
     """Shipments created in ``[start, end]`` followed through their label rows.
 

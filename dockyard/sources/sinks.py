@@ -31,3 +31,9 @@ def export_listing(lines: DataFrame, path: str) -> None:
 def append_movements(events: DataFrame, path: str, now: dt.datetime) -> None:
     """Append placement events to the movement table, defaults filled, nothing deduplicated."""
     normalize_movements(events, now).write.mode("append").parquet(path)
+
+
+def write_table_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "append",
+                     batch_size: int = 5000) -> None:
+    """Write a table to a database over JDBC; each task sends its rows in batches of ``batch_size``."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties)

@@ -30,6 +30,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_table_jdbc(spark: SparkSession, name: str, url: str, table: str, properties: dict[str, str],
+                    partition_column: str = "id", lower_bound: int = 0, upper_bound: int = 0,
+                    num_partitions: int = 1, columns: dict[str, str] | None = None) -> DataFrame:
+    """Read one domain table from a database over JDBC in parallel ranges of ``partition_column``.
+
+    ``columns`` maps our column names to the database's; the result has the
+    declared names and types of table ``name``.
+    """
+    raw = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                          numPartitions=num_partitions, properties=properties)
+    renamed = raw.select(*[F.col(src).alias(dst) for dst, src in (columns or {}).items()]) if columns else raw
+    return conform(renamed, name)
+
+
 class Tables:
     """Lazy accessor for the tables of one base folder: ``Tables(spark, d).scans``."""
 

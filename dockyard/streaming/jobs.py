@@ -94,7 +94,10 @@ def scan_allocation_stream(spark: SparkSession, source: str, lines: DataFrame, s
             prior = spark.read.parquet(_balance_path(state, batch_id - 1))
         else:
             prior = spark.createDataFrame([], "id long, counted decimal(18,4)")
-        opening = base_lines.join(prior, "id", "left").withColumn(
+        # Only the lines this micro-batch names take part; their balance is the
+        # carried one when the stream has counted them before.
+        named = batch.select(F.col("line_id").alias("id")).filter(F.col("id") != 0).distinct()
+        opening = base_lines.join(named, "id", "left_semi").join(prior, "id", "left").withColumn(
             "revised_qty", F.coalesce(F.col("counted"), F.col("revised_qty"))).drop("counted")
         out = f"{sink.rstrip('/')}/batch_id={batch_id}"
         ledger.allocation_report(ledger.allocate_scans(batch, opening)).write.mode("overwrite").parquet(out)

@@ -158,3 +158,13 @@ def test_backfill_fills_blank_bins_and_classes_independently(spark):
     assert (got[1]["position"], got[1]["class_code"], got[1]["position_filled"], got[1]["class_filled"]) == (
         "B-1", "X", True, False)
     assert got[2]["position"] is None and not got[2]["position_filled"]
+
+
+def test_strict_inbound_import_raises_on_an_unreadable_number(spark):
+    import pytest
+    lines = rows_df(spark, "receipt_lines", [line(1, 1)])
+    feed = rows_df(spark, "inbound_feed", [_inbound_row(1, "P1", "5"), _inbound_row(2, "P1", "abc")])
+    with pytest.raises(inbound.RejectedRowsError, match="seq=2"):
+        inbound.inbound_import(lines, feed, 1, NOW, strict=True)
+    _l, actions, _r, _n = inbound.inbound_import(lines, feed, 1, NOW)
+    assert {r["seq"]: r["action"] for r in actions.collect()}[2] == "rejected"
