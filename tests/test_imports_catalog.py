@@ -168,3 +168,49 @@ def test_strict_inbound_import_raises_on_an_unreadable_number(spark):
         inbound.inbound_import(lines, feed, 1, NOW, strict=True)
     _l, actions, _r, _n = inbound.inbound_import(lines, feed, 1, NOW)
     assert {r["seq"]: r["action"] for r in actions.collect()}[2] == "rejected"
+
+
+def _manifest_model(lines, feed, start_id):
+    """Apply manifest rows one at a time against a growing table."""
+    table = [dict(l) for l in lines]
+    next_id = start_id
+    out = {}
+    for row in sorted(feed, key=lambda r: r["seq"]):
+        key = (row["reference"].strip(), row["waybill"].strip(), row["pn"].strip())
+        live = [l for l in table if (l["reference"], l["waybill"], l["pn"]) == key and l["status"] not in (None, "E")]
+        if not live:
+            next_id += 1
+            table.append(dict(id=next_id, reference=key[0], waybill=key[1], pn=key[2], revised_qty=D(0), status="I"))
+            out[row["seq"]] = ("inserted", next_id)
+            continue
+        m = min(live, key=lambda l: l["id"])
+        if m["revised_qty"] is not None and m["revised_qty"] == 0 and m["status"] == "I":
+            for l in live:
+                l["status"] = "A"
+            out[row["seq"]] = ("updated", m["id"])
+        else:
+            out[row["seq"]] = ("ignored", None)
+    return out
+
+
+def test_manifest_import_matches_row_by_row_model(spark):
+    import random
+    rnd = random.Random(11)
+    keys = [(f"R{i % 3}", f"W{i % 2}", f"P{i}") for i in range(8)]
+    lines = []
+    for i in range(1, 15):
+        k = rnd.choice(keys)
+        lines.append(line(i * 3, 5, revised=rnd.choice([None, 0, 0, 2]), reference=k[0], waybill=k[1], pn=k[2],
+                          status=rnd.choice([None, "I", "I", "A", "E"])))
+    feed = []
+    for seq in rnd.sample(range(1, 500), 60):
+        k = rnd.choice(keys + [("RX", "WX", "PX")])
+        pad = rnd.choice(["", " ", "\t"])
+        feed.append(dict(seq=seq, pn=k[2] + pad, description="d", reference=pad + k[0], waybill=k[1],
+                         qty=D(rnd.randint(1, 9)), process_lines="1"))
+    start = max(l["id"] for l in lines)
+    expected = _manifest_model(lines, feed, start)
+    _n, actions, _i = inbound.manifest_import(rows_df(spark, "receipt_lines", lines),
+                                              rows_df(spark, "manifest_feed", feed), start, NOW)
+    got = {r["seq"]: (r["action"], r["line_id"]) for r in actions.collect()}
+    assert got == expected
