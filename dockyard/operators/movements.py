@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.cleansing import iso_timestamp
-from dockyard.functions.predicates import as_timestamp, between
+from dockyard.functions.predicates import as_timestamp
 from dockyard.functions.text import contains
 
 MOVEMENT_COLUMNS = [

@@ -59,7 +59,7 @@ def publish(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     spark = df.sparkSession
     path = new_location(spark, name)
     df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append(df: DataFrame, name: str) -> str:

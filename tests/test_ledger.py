@@ -200,3 +200,12 @@ def test_cancel_twice_restore_twice(spark):
     assert log3.collect()[0]["status"] == "A"
     _l4, _g4, _c4, res4 = ledger.restore_scans(lines3, log3, ids, NOW)
     assert not res4.collect()[0]["restored"]
+
+
+def test_allocation_does_not_depend_on_partitioning(spark):
+    lines, scans = _random_batch(21, n_lines=6, n_scans=120)
+    lines_df = rows_df(spark, "receipt_lines", lines)
+    scans_df = rows_df(spark, "scans", scans)
+    one = ledger.allocation_report(ledger.allocate_scans(scans_df.coalesce(1), lines_df.coalesce(1))).collect()
+    many = ledger.allocation_report(ledger.allocate_scans(scans_df.repartition(7), lines_df.repartition(5))).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
