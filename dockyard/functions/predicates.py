@@ -55,12 +55,22 @@ def discrepancy(kind: int) -> Column:
     return true_or_false(conds[kind])
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so that no time zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """``end - start`` in hours, on the zone-less wall-clock values."""
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
+
+
 def as_timestamp(value: str | dt.datetime | dt.date) -> Column:
     """A literal bound. A date-only text means midnight of that day."""
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return ntz(value)
     if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+        return ntz(dt.datetime(value.year, value.month, value.day))
     text = value.strip()
     if len(text) == 10:
         text += " 00:00:00"

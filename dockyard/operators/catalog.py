@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.functions.predicates import is_live
+from dockyard.functions.predicates import is_live, ntz
 from dockyard.functions.sequencing import assign_consecutive_ids
 from dockyard.functions.text import blank_after_strip, blank_after_trim, nonblank_or_null
 
@@ -69,7 +69,7 @@ def merge_catalog(products: DataFrame, feed: DataFrame, now: dt.datetime) -> tup
     Returns ``(next_products, diff, counts)``; counts has ``received`` (raw
     feed rows) and the new, changed and unchanged counts of the diff.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     reduced = dedupe_catalog(feed)
     diff = diff_catalog(reduced, products)
     incoming = reduced.select("pn", *[F.col(c).alias(f"_new_{c}") for c in ATTRIBUTES], F.lit(True).alias("_hit"))

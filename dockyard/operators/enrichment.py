@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockyard import schemas
 from dockyard.functions.cleansing import day_first_date, iso_date, iso_timestamp
-from dockyard.functions.predicates import true_or_false
+from dockyard.functions.predicates import ntz, true_or_false
 from dockyard.functions.text import blank_after_trim, strip_ws
 
 RECEIPT_COLUMNS = ["doc_type", "file_ref", "file_ref_prefix", "item", "stock_flag", "receipt_date", "issue_date",
@@ -26,7 +26,7 @@ PATCH_FIELDS = ["grn1", "grn3", "process_date", "aaf", "rnc", "grn"]
 def stage_receipt_feed(feed: DataFrame, now: dt.datetime) -> DataFrame:
     """Goods-receipt rows without exact repeats over all their fields (``seq`` aside), stamped 'I'."""
     return feed.select(*RECEIPT_COLUMNS).dropDuplicates(RECEIPT_COLUMNS).select(
-        *RECEIPT_COLUMNS, F.lit("I").alias("status"), F.lit(now).cast(schemas.TS).alias("staged_at")
+        *RECEIPT_COLUMNS, F.lit("I").alias("status"), ntz(now).alias("staged_at")
     )
 
 
@@ -91,7 +91,7 @@ def stage_aaf_feed(feed: DataFrame, now: dt.datetime) -> DataFrame:
     )
     return kept.select(
         "seq", *[strip_ws(c).alias(c) for c in AAF_TEXT_COLUMNS],
-        F.lit("I").alias("status"), F.lit(now).cast(schemas.TS).alias("staged_at"),
+        F.lit("I").alias("status"), ntz(now).alias("staged_at"),
     )
 
 
@@ -124,7 +124,7 @@ def apply_aaf(target: DataFrame, feed: DataFrame, now: dt.datetime | None, overw
         .withColumn("criticality", F.when(hit, F.col("_crit")).otherwise(F.col("criticality")))
     )
     if now is not None:
-        out = out.withColumn("aaf_updated_at", F.when(hit, F.lit(now).cast(schemas.TS))
+        out = out.withColumn("aaf_updated_at", F.when(hit, ntz(now))
                              .otherwise(F.col("aaf_updated_at")))
     return out.drop("_ref", "_aaf", "_crit")
 

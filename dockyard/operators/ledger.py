@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard import schemas
-from dockyard.functions.predicates import is_live, true_or_false
+from dockyard.functions.predicates import is_live, ntz, true_or_false
 from dockyard.functions.sequencing import assign_consecutive_ids, running_aggregates
 from dockyard.functions.text import strip_ws
 
@@ -170,7 +170,7 @@ def undeclared_lines(scans: DataFrame, start_id: int, now: dt.datetime) -> DataF
     nothing and has counted the scan as undeclared; its label is 'F' even
     when damaged, and its class is not stored.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     new = scans.filter(F.col("line_id") == 0)
     numbered = assign_consecutive_ids(new, "seq", start_id, "id")
     q = _q("qty")
@@ -198,7 +198,7 @@ def scan_log_rows(allocated: DataFrame, new_lines: DataFrame, now: dt.datetime)
     every row of a damaged scan is labelled 'A' and carries the whole scan as
     damage. New-line scans point at the lines ``undeclared_lines`` opened.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     posted = allocated.filter(F.col("outcome") != "rejected").join(
         new_lines.select("seq", F.col("id").alias("_new_id")), "seq", "left"
     )
@@ -252,7 +252,7 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
     New operator tokens are appended to ``user_ids`` in arrival order after the
     stored tokens (without the placeholder '0').
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     acc = allocated.filter(F.col("outcome") == "allocated")
     damaged = true_or_false(F.col("damaged"))
     sums = acc.groupBy("line_id").agg(
@@ -322,7 +322,7 @@ def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now:
     Later scans are not reallocated. Returns ``(next_lines, next_scan_log,
     changed_lines)``.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     listed = log_ids.select(F.col("log_id").alias("id")).distinct().withColumn("_listed", F.lit(True))
     marked = scan_log.join(listed, "id", "left")
     live_listed = marked.filter(F.col("_listed").isNotNull() & is_live("status"))
@@ -358,7 +358,7 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
     Returns ``(next_lines, next_scan_log, changed_lines, results)`` where
     results has ``log_id``, ``restored`` and ``line_id`` (NULL on failure).
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     commands = log_ids.select("log_id").distinct()
     candidates = (
         scan_log.filter(F.col("status") == "E")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard import schemas
-from dockyard.functions.predicates import is_live, true_or_false
+from dockyard.functions.predicates import is_live, ntz, true_or_false
 
 SHIPMENT = ["reference", "waybill"]
 
@@ -64,14 +64,14 @@ def close_user_scans(scan_log: DataFrame, commands: DataFrame, now: dt.datetime)
     keys = ["reference", "waybill", "user_id"]
     listed = commands.select(*keys).distinct().withColumn("_hit", F.lit(True))
     joined = scan_log.join(listed, keys, "left")
-    return _set(joined, true_or_false(F.col("_hit")), {"ended_at": F.lit(now).cast(schemas.TS)})
+    return _set(joined, true_or_false(F.col("_hit")), {"ended_at": ntz(now)})
 
 
 def close_shipments(lines: DataFrame, shipments: DataFrame, now: dt.datetime) -> DataFrame:
     """Stamp ``ended_at`` on every line of the listed shipments, with no completeness check."""
     listed = shipments.select(*SHIPMENT).distinct().withColumn("_hit", F.lit(True))
     joined = lines.join(listed, SHIPMENT, "left")
-    return _set(joined, true_or_false(F.col("_hit")), {"ended_at": F.lit(now).cast(schemas.TS)})
+    return _set(joined, true_or_false(F.col("_hit")), {"ended_at": ntz(now)})
 
 
 def reopen_shipments(lines: DataFrame, scan_log: DataFrame, shipments: DataFrame

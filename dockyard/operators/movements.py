@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.cleansing import iso_timestamp
-from dockyard.functions.predicates import as_timestamp
+from dockyard.functions.predicates import as_timestamp, ntz
 from dockyard.functions.text import contains
 
 MOVEMENT_COLUMNS = [
@@ -24,7 +24,7 @@ def _default_if_empty(c: str, default: str):
 def normalize_movements(events: DataFrame, now: dt.datetime) -> DataFrame:
     """Typed movement rows as stored: absent ``confirm`` is 'N', absent ``synchronize`` 'F',
     and missing or unreadable times are ``now``. Nothing is deduplicated."""
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     return events.select(
         "log_id", "user_id", "pn", "position", "standard_position", "reference",
         F.coalesce(iso_timestamp("created_at"), now_col).alias("created_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockyard import schemas
 from dockyard.functions.predicates import (
-    DISCREPANCY_KINDS, as_timestamp, between, discrepancy, is_live, true_or_false,
+    DISCREPANCY_KINDS, as_timestamp, between, discrepancy, hours_between, is_live, true_or_false,
 )
 from dockyard.functions.text import contains, strip_ws
 
@@ -471,8 +471,7 @@ def lead_time_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per group; its rank error is
     at most 1/accuracy of the group size.
     """
-    hours = (F.unix_micros(F.col("ended_at").cast("timestamp")) -
-             F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = hours_between(F.col("created_at"), F.col("ended_at"))
     kept = lines.filter(is_live("status") & F.col("created_at").isNotNull() & F.col("ended_at").isNotNull())
     return kept.withColumn("_h", hours).groupBy("input_type").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -503,8 +502,7 @@ def putaway_backlog(scan_log: DataFrame, movements: DataFrame, now: str) -> Data
     """
     placed = movements.select(F.col("log_id").alias("id")).distinct()
     waiting = scan_log.filter(is_live("status")).join(placed, "id", "left_anti")
-    age_hours = (F.unix_micros(as_timestamp(now).cast("timestamp")) -
-                 F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    age_hours = hours_between(F.col("created_at"), as_timestamp(now))
     return waiting.withColumn("_age", age_hours).groupBy(*SHIPMENT).agg(
         F.count(F.lit(1)).alias("waiting_rows"),
         F.sum("revised_qty").cast(schemas.SUM_QTY).alias("waiting_pieces"),

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockyard.functions.predicates import is_live, true_or_false
+from dockyard.functions.predicates import is_live, ntz, true_or_false
 from dockyard.functions.sequencing import assign_consecutive_ids
 
 
@@ -49,7 +49,7 @@ def save_users(users: DataFrame, commands: DataFrame, now: dt.datetime) -> tuple
     other modes are rejected. Returns ``(next_users, actions)`` where actions
     has one row per command: ``cmd`` and ``action``.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     updates = commands.filter(F.col("mode") == "update")
     matched = (
         updates.alias("c")
@@ -94,7 +94,7 @@ def block_users(users: DataFrame, ids: DataFrame, now: dt.datetime) -> DataFrame
     return (
         users.join(listed, "id", "left")
         .withColumn("status", F.when(F.col("_hit"), F.lit("E")).otherwise(F.col("status")))
-        .withColumn("updated_at", F.when(F.col("_hit"), F.lit(now).cast("timestamp_ntz"))
+        .withColumn("updated_at", F.when(F.col("_hit"), ntz(now))
                     .otherwise(F.col("updated_at")))
         .drop("_hit")
     )
@@ -110,7 +110,7 @@ def upkeep_users(users: DataFrame, commands: DataFrame, now: dt.datetime) -> tup
     per changed field: ``id``, ``seq``, ``field``, ``old_value``,
     ``new_value``, ``changed_at``.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz(now)
     known = users.select("id", F.col("name").alias("_stored_name"))
     cmds = commands.join(known, "id", "left")
     matched = (F.col("mode") == "update") & true_or_false(F.col("name") == F.col("_stored_name"))

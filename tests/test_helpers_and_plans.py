@@ -64,8 +64,7 @@ def test_distinct_parts_estimate_on_a_large_group(spark):
 def test_lead_time_quantiles_are_within_one_percent_of_rank(spark, tables):
     got = {r["input_type"]: r for r in reports.lead_time_quantiles(tables.receipt_lines).collect()}
     live = tables.receipt_lines.filter("status IS NOT NULL AND status <> 'E' AND ended_at IS NOT NULL")
-    hours = live.select("input_type", ((F.unix_micros(F.col("ended_at").cast("timestamp")) -
-                                        F.unix_micros(F.col("created_at").cast("timestamp"))) / 3.6e9).alias("h"))
+    hours = live.select("input_type", (F.timestamp_diff("MICROSECOND", "created_at", "ended_at") / 3.6e9).alias("h"))
     for key, group in _groups(hours.collect()).items():
         values = sorted(group)
         row = got[key]
@@ -93,7 +92,8 @@ BATCH_OPERATORS = {
     "allocation": lambda t: ledger.allocate_scans(t.scans, t.receipt_lines),
     "posting": lambda t: ledger.post_scans(t.receipt_lines, ledger.allocate_scans(t.scans, t.receipt_lines),
                                            __import__("datetime").datetime(2026, 7, 1)),
-    "manifest": lambda t: inbound.manifest_import(t.receipt_lines, t.manifest_feed, 1, None)[1],
+    "manifest": lambda t: inbound.manifest_import(t.receipt_lines, t.manifest_feed, 1,
+                                                  __import__("datetime").datetime(2026, 7, 1))[1],
     "catalog": lambda t: catalog.merge_catalog(t.products, t.catalog_feed,
                                                __import__("datetime").datetime(2026, 7, 1))[0],
     "follow_up": lambda t: reports.follow_up(t.receipt_lines, t.scan_log, "2026-03-01", "2026-03-31"),
@@ -121,3 +121,23 @@ def test_block_width_adapts_to_widely_spaced_values(spark):
     assert 5 <= (299 * 1_000_000_007) // width + 1 <= 12
     got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 0).collect())
     assert [i for _s, i in got] == list(range(1, 301))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+    from dockyard.operators import lifecycle
+    from tests.builders import line, rows_df
+    now = dt.datetime(2026, 7, 1)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = rows_df(spark, "receipt_lines", [
+            line(1, 1, status="A", input_type="national", created_at=dt.datetime(2026, 3, 8, 1, 0),
+                 ended_at=dt.datetime(2026, 3, 8, 5, 0)),
+        ])
+        closed = lifecycle.close_shipments(lines, lines.select("reference", "waybill"), now).collect()[0]
+        assert closed["ended_at"] == now
+        lead = reports.lead_time_quantiles(lines).collect()[0]
+        assert lead["p50_hours"] == 4.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
