@@ -148,3 +148,74 @@ def scan_posting_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     store.append(audit.audit_runs(actions, cfg.RUN_TIME, {"scan_posting": elapsed()}), "run_audit")
     return posted.select(*POSTED_COLUMNS)
+
+
+_STRIP_SQL = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+# The allocation with the scan's own columns and the line's stored volume,
+# as the shared base of the label-row and posting statements.
+_ALLOCATED_SCANS_SQL = f"""
+WITH a AS ({SCAN_ALLOCATION_SQL}),
+s AS (SELECT sc.*, l.volume AS line_volume FROM scans sc LEFT JOIN receipt_lines l ON l.id = sc.line_id)
+SELECT a.seq, a.line_id, a.outcome, a.counted_before, a.standard_qty AS std, a.excess_qty AS exc,
+  a.undeclared_qty AS und, a.labels, s.qty, s.volume, s.line_volume, s.reference, s.waybill, s.pn, s.description,
+  s.position, s.class_code, coalesce(s.damaged, false) AS damaged, {_STRIP_SQL.format('s.user_id')} AS token
+FROM a JOIN s USING (seq)
+"""
+
+LABEL_ROWS_SQL = f"""
+WITH x AS ({_ALLOCATED_SCANS_SQL}),
+n AS (SELECT seq, (SELECT coalesce(max(id), 0) FROM receipt_lines) + row_number() OVER (ORDER BY seq) AS new_id
+      FROM x WHERE outcome = 'new_line'),
+v AS (SELECT x.*, CASE WHEN outcome = 'new_line' THEN volume
+        ELSE greatest(coalesce(line_volume, 0), max(volume) OVER (PARTITION BY line_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS run_volume
+      FROM x WHERE outcome = 'allocated'
+      UNION ALL SELECT x.*, volume FROM x WHERE outcome = 'new_line'),
+p AS (
+  SELECT v.*, 1 AS part, CASE WHEN labels = 'NL' THEN 'N' ELSE labels END AS label,
+    CASE WHEN labels = 'NL' THEN std ELSE qty END AS rev,
+    std AS s_share, CASE WHEN labels = 'NL' THEN 0 ELSE exc END AS e_share,
+    CASE WHEN labels = 'NL' THEN 0 ELSE und END AS u_share
+  FROM v
+  UNION ALL
+  SELECT v.*, 2, 'L', exc, 0, exc, 0 FROM v WHERE labels = 'NL')
+SELECT p.seq, p.part, coalesce(n.new_id, p.line_id) AS line_id, {_STRIP_SQL.format('p.reference')} AS reference,
+  {_STRIP_SQL.format('p.waybill')} AS waybill, {_STRIP_SQL.format('p.pn')} AS pn,
+  CASE WHEN p.damaged THEN 'A' ELSE p.label END AS label_type, p.qty, CAST(p.rev AS DECIMAL(18,4)) AS revised_qty,
+  p.qty AS released_qty, CAST(p.s_share AS DECIMAL(18,4)) AS standard_qty, CAST(p.e_share AS DECIMAL(18,4)) AS excess_qty,
+  CAST(p.u_share AS DECIMAL(18,4)) AS undeclared_qty,
+  CASE WHEN p.damaged THEN p.qty ELSE CAST(0 AS DECIMAL(18,4)) END AS damaged_qty, CAST(p.run_volume AS INTEGER) AS volume,
+  TRY_CAST(p.token AS BIGINT) AS user_id, 'F' AS print_flag, 'I' AS status,
+  TIMESTAMP '2026-07-01 00:00:00' AS created_at
+FROM p LEFT JOIN n USING (seq)
+"""
+
+SCAN_POSTING_SQL = f"""
+WITH x AS ({_ALLOCATED_SCANS_SQL}),
+acc AS (SELECT * FROM x WHERE outcome = 'allocated'),
+g AS (
+  SELECT line_id, sum(qty) AS add_rev, sum(std) AS add_std, sum(exc) AS add_exc, sum(und) AS add_und,
+    sum(CASE WHEN damaged THEN qty END) AS add_dmg, max(volume) AS max_vol,
+    arg_max_null(description, seq) AS description, arg_max_null(position, seq) AS position,
+    arg_max_null(class_code, seq) AS class_code, arg_max(damaged, seq) AS last_damaged
+  FROM acc GROUP BY line_id),
+t AS (SELECT line_id, token, min(seq) AS first_seq FROM acc WHERE token IS NOT NULL AND token <> ''
+      GROUP BY line_id, token),
+tl AS (SELECT line_id, list(token ORDER BY first_seq) AS toks FROM t GROUP BY line_id)
+SELECT l.id,
+  CAST(coalesce(l.revised_qty, 0) + g.add_rev AS DECIMAL(18,4)) AS revised_qty,
+  CAST(coalesce(l.standard_qty, 0) + g.add_std AS DECIMAL(18,4)) AS standard_qty,
+  CAST(coalesce(l.excess_qty, 0) + g.add_exc AS DECIMAL(18,4)) AS excess_qty,
+  CAST(coalesce(l.undeclared_qty, 0) + g.add_und AS DECIMAL(18,4)) AS undeclared_qty,
+  CASE WHEN g.add_dmg IS NOT NULL THEN CAST(coalesce(l.damaged_qty, 0) + g.add_dmg AS DECIMAL(18,4))
+       ELSE l.damaged_qty END AS damaged_qty,
+  CAST(greatest(coalesce(l.volume, 0), g.max_vol) AS INTEGER) AS volume,
+  coalesce(l.started_at, TIMESTAMP '2026-07-01 00:00:00') AS started_at,
+  g.description, g.position, g.class_code, CASE WHEN g.last_damaged THEN 'A' ELSE 'N' END AS label_type,
+  'A' AS status, 'F' AS print_flag,
+  list_concat(list_filter(coalesce(l.user_ids, []), lambda u: u <> '0'),
+    list_filter(coalesce(tl.toks, []),
+                lambda u: NOT list_contains(list_filter(coalesce(l.user_ids, []), lambda w: w <> '0'), u))) AS user_ids
+FROM receipt_lines l JOIN g ON g.line_id = l.id LEFT JOIN tl ON tl.line_id = l.id
+"""
