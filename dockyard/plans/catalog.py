@@ -101,3 +101,22 @@ SELECT l.id,
   coalesce((l.class_code IS NULL OR trim(l.class_code) = '') AND f.k IS NOT NULL, false) AS class_filled
 FROM receipt_lines l LEFT JOIN f ON f.pn = l.pn
 """
+
+
+# The next catalog with the ids of appended parts left out (NULL), since only
+# their order relative to existing ids is fixed.
+CATALOG_MERGE_WITHOUT_NEW_IDS_SQL = f"""
+WITH r AS ({DEDUPE_CATALOG_SQL})
+SELECT p.id, p.pn,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN r.description ELSE p.description END,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN r.position ELSE p.position END,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN r.position_aux ELSE p.position_aux END,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN r.class_code ELSE p.class_code END,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN 'A' ELSE p.status END,
+  CASE WHEN r.pn IS NOT NULL AND p.status IS NOT NULL AND p.status <> 'E' THEN TIMESTAMP '2026-07-01 00:00:00'
+       ELSE p.updated_at END
+FROM products p LEFT JOIN r ON r.pn = p.pn
+UNION ALL
+SELECT NULL, r.pn, r.description, r.position, r.position_aux, r.class_code, 'I', TIMESTAMP '2026-07-01 00:00:00'
+FROM r WHERE r.pn NOT IN (SELECT pn FROM products WHERE pn IS NOT NULL)
+"""

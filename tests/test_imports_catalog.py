@@ -214,3 +214,20 @@ def test_manifest_import_matches_row_by_row_model(spark):
                                               rows_df(spark, "manifest_feed", feed), start, NOW)
     got = {r["seq"]: (r["action"], r["line_id"]) for r in actions.collect()}
     assert got == expected
+
+
+def test_catalog_merge_matches_sql_apart_from_new_ids(spark):
+    from pyspark.sql import functions as F
+    from dockyard.plans import catalog as catalog_jobs
+    from dockyard.sources.tables import Tables
+    from tests.conftest import sf_dir
+    from tests.oracle import assert_same_rows, duck_rows, spark_rows
+    for folder in ("sf0.01", "odd"):
+        t = Tables(spark, sf_dir(folder))
+        top = t.products.agg(F.max("id")).first()[0]
+        merged, _diff, _counts = catalog.merge_catalog(t.products, t.catalog_feed, NOW)
+        new_ids = [r["id"] for r in merged.filter(F.col("id") > top).collect()]
+        assert len(new_ids) == len(set(new_ids))
+        actual = merged.withColumn("id", F.when(F.col("id") <= top, F.col("id")))
+        assert_same_rows(spark_rows(actual), duck_rows(sf_dir(folder), catalog_jobs.CATALOG_MERGE_WITHOUT_NEW_IDS_SQL),
+                         f"catalog_merge {folder}")
