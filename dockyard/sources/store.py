@@ -34,8 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder to run this job on a cluster")
+        # The setting itself cannot change at run time; the context's folder can.
         configured = tempfile.mkdtemp(prefix="dockyard-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

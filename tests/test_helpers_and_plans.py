@@ -141,3 +141,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert lead["p50_hours"] == 4.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_store_falls_back_to_a_private_folder_in_local_mode(spark, monkeypatch):
+    from dockyard.sources import store
+    sc = spark.sparkContext
+    monkeypatch.setattr(type(sc), "getCheckpointDir", lambda self: None)
+    original_get = type(spark.conf).get
+
+    def without_checkpoint(self, key, *default):
+        if key == store.CHECKPOINT_CONF:
+            return None
+        return original_get(self, key, *default)
+
+    monkeypatch.setattr(type(spark.conf), "get", without_checkpoint)
+    folder = store.checkpoint_dir(spark)
+    assert "dockyard-checkpoint-" in folder
