@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockyard.functions.predicates import is_live, ntz, true_or_false
@@ -129,7 +129,6 @@ def upkeep_users(users: DataFrame, commands: DataFrame, now: dt.datetime) -> tup
         F.when(F.col("action") == "updated", F.col("user_type")).otherwise(F.lit("E")).alias("new_value"),
     )
     stored = users.select("id", F.col("user_type").alias("_type0"), F.col("status").alias("_status0"))
-    from pyspark.sql import Window
     ordered = Window.partitionBy("id", "field").orderBy("seq")
     history = (
         changes.join(stored, "id")

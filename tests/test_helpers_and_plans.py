@@ -157,3 +157,10 @@ def test_store_falls_back_to_a_private_folder_in_local_mode(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", without_checkpoint)
     folder = store.checkpoint_dir(spark)
     assert "dockyard-checkpoint-" in folder
+
+
+def test_allocation_never_gathers_data_rows_into_one_partition(spark, tables):
+    from dockyard.operators.ledger import allocate_classified, classify_scans
+    plan = _plan(allocate_classified(classify_scans(tables.scans, tables.receipt_lines)).select("seq", "labels"))
+    assert "SinglePartition" not in plan
+    assert "hashpartitioning(line_id" in plan
