@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.cleansing import iso_timestamp
-from dockyard.functions.predicates import as_timestamp, ntz
+from dockyard.functions.predicates import as_timestamp, hours_between, is_live, ntz
 from dockyard.functions.text import contains
 
 MOVEMENT_COLUMNS = [
@@ -85,3 +85,47 @@ def current_part_positions(movements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
     )
     return latest.select("pn", "_m.position", "_m.log_id", "_m.created_at", "events")
+
+
+def _latest_placement_per_label(movements: DataFrame) -> DataFrame:
+    """Each label row's latest readable placement event (ties: greatest bin, NULL lowest)."""
+    usable = movements.withColumn("created_at", iso_timestamp("created_at")).filter(F.col("created_at").isNotNull())
+    return usable.groupBy("log_id").agg(F.max(F.struct("created_at", "position")).alias("_m")).select(
+        F.col("log_id").alias("id"), F.col("_m.created_at").alias("placed_at"), F.col("_m.position").alias("bin"))
+
+
+def dock_to_stock(lines: DataFrame, scan_log: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per shipment: from the first line created to the last placement of its live label rows.
+
+    ``hours`` is NULL until a label row of the shipment has been placed;
+    ``fully_placed`` tells whether every live label row has a placement event.
+    """
+    created = lines.groupBy("reference", "waybill").agg(F.min("created_at").alias("first_created_at"))
+    placed = scan_log.filter(is_live("status")).select("id", "reference", "waybill").join(
+        _latest_placement_per_label(movements), "id", "left")
+    per_shipment = placed.groupBy("reference", "waybill").agg(
+        F.count(F.lit(1)).alias("label_rows"),
+        F.count("placed_at").alias("placed_rows"),
+        F.max("placed_at").alias("last_placed_at"),
+    )
+    return created.join(per_shipment, ["reference", "waybill"]).select(
+        "reference", "waybill", "first_created_at", "last_placed_at", "label_rows", "placed_rows",
+        (F.col("placed_rows") == F.col("label_rows")).alias("fully_placed"),
+        hours_between(F.col("first_created_at"), F.col("last_placed_at")).alias("hours"),
+    )
+
+
+def bin_utilisation(scan_log: DataFrame, movements: DataFrame, positions: DataFrame) -> DataFrame:
+    """Live counted pieces per bin, each label row in the bin of its latest placement event.
+
+    ``registered`` tells whether the bin is in the registry; label rows never
+    placed are not counted.
+    """
+    live = scan_log.filter(is_live("status")).select("id", "revised_qty")
+    placed = live.join(_latest_placement_per_label(movements), "id").filter(F.col("bin").isNotNull())
+    registry = positions.filter(F.col("position").isNotNull()).select(F.col("position").alias("bin")).distinct() \
+        .withColumn("registered", F.lit(True))
+    return placed.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("label_rows"),
+        F.sum("revised_qty").cast("decimal(28,4)").alias("pieces"),
+    ).join(registry, "bin", "left").withColumn("registered", F.coalesce("registered", F.lit(False)))

@@ -493,3 +493,44 @@ SELECT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week, count(*) A
   round(count(*) FILTER (WHERE status = 'E') / count(*), 6) AS cancel_rate
 FROM scan_log GROUP BY ALL
 """
+
+
+def dock_to_stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from a shipment's first line to the last placement of its label rows."""
+    t = Tables(spark, base_dir)
+    return movements.dock_to_stock(t.receipt_lines, t.scan_log, t.movements)
+
+
+_LATEST_PLACEMENT_SQL = f"""
+SELECT m.log_id AS id, max({_MOVEMENT_TS_SQL}) AS placed_at,
+  arg_max_null(m.position, ({_MOVEMENT_TS_SQL}, m.position IS NOT NULL, m.position)) AS bin
+FROM movements m WHERE {_MOVEMENT_TS_SQL} IS NOT NULL GROUP BY m.log_id
+"""
+
+DOCK_TO_STOCK_SQL = f"""
+WITH p AS ({_LATEST_PLACEMENT_SQL}),
+c AS (SELECT reference, waybill, min(created_at) AS first_created_at FROM receipt_lines GROUP BY ALL),
+s AS (SELECT l.reference, l.waybill, count(*) AS label_rows, count(p.placed_at) AS placed_rows,
+        max(p.placed_at) AS last_placed_at
+      FROM scan_log l LEFT JOIN p ON p.id = l.id WHERE l.status IS NOT NULL AND l.status <> 'E' GROUP BY ALL)
+SELECT c.reference, c.waybill, c.first_created_at, s.last_placed_at, s.label_rows, s.placed_rows,
+  s.placed_rows = s.label_rows AS fully_placed,
+  (epoch_us(s.last_placed_at) - epoch_us(c.first_created_at)) / 3600000000.0 AS hours
+FROM c JOIN s USING (reference, waybill)
+"""
+
+
+def bin_utilisation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live counted pieces per bin from each label row's latest placement event."""
+    t = Tables(spark, base_dir)
+    return movements.bin_utilisation(t.scan_log, t.movements, t.positions)
+
+
+BIN_UTILISATION_SQL = f"""
+WITH p AS ({_LATEST_PLACEMENT_SQL})
+SELECT p.bin, count(*) AS label_rows, CAST(sum(l.revised_qty) AS DECIMAL(28,4)) AS pieces,
+  p.bin IN (SELECT position FROM positions WHERE position IS NOT NULL) AS registered
+FROM scan_log l JOIN p ON p.id = l.id
+WHERE l.status IS NOT NULL AND l.status <> 'E' AND p.bin IS NOT NULL
+GROUP BY p.bin
+"""

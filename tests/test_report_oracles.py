@@ -36,6 +36,8 @@ CASES = [
     (R.table_load_report, R.TABLE_LOAD_SQL),
     (R.putaway_backlog_report, R.PUTAWAY_BACKLOG_SQL),
     (R.operator_cancel_rate_report, R.OPERATOR_CANCEL_RATE_SQL),
+    (R.dock_to_stock_report, R.DOCK_TO_STOCK_SQL),
+    (R.bin_utilisation_report, R.BIN_UTILISATION_SQL),
 ]
 
 
