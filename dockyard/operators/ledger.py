@@ -251,6 +251,9 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
     scan sets description, bin, class and label ('A' if damaged, else 'N').
     New operator tokens are appended to ``user_ids`` in arrival order after the
     stored tokens (without the placeholder '0').
+
+    ``allocated`` is read twice (balances and tokens); pass a written table
+    (as the posting job does) rather than an unmaterialized allocation plan.
     """
     now_col = ntz(now)
     acc = allocated.filter(F.col("outcome") == "allocated")
