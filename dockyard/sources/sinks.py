@@ -23,9 +23,10 @@ def export_listing(lines: DataFrame, path: str) -> None:
     """Write the listing as JSON lines, every field present and NULL written as ``null``.
 
     Quantities are JSON numbers with four decimals, so a reader that declares
-    ``decimal(18,4)`` gets the stored values back exactly.
+    ``decimal(18,4)`` gets the stored values back exactly. An existing
+    ``path`` is never replaced: the write fails instead.
     """
-    listing_rows(lines).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    listing_rows(lines).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def append_movements(events: DataFrame, path: str, now: dt.datetime) -> None:

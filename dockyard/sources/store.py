@@ -54,7 +54,7 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def publish(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+def publish(df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as the next state of table ``name`` and return it read back."""
     spark = df.sparkSession
     path = new_location(spark, name)

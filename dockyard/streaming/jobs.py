@@ -49,26 +49,35 @@ def productivity_stream(spark: SparkSession, source: str, result: str, checkpoin
     """Keep per-user productivity current as label rows arrive.
 
     The streaming state holds one row per (user, part) with its row count and
-    pieces, so distinct parts stay exact. After every micro-batch the complete
-    per-user table is rewritten at ``result`` from that state.
+    pieces, so distinct parts stay exact. After every micro-batch ``n`` the
+    complete per-user table is written to ``result/batch_id=n``; a replayed
+    micro-batch rewrites only its own folder. ``latest_result`` reads the
+    newest complete table.
     """
     rows = _source(spark, schemas.SCAN_LOG, source, files_per_batch).filter(
         is_live("status") & between("created_at", as_timestamp(start), as_timestamp(end)))
     per_part = rows.groupBy("user_id", "pn").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("revised_qty").alias("_pieces"))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy("user_id").agg(
             F.sum("_rows").alias("row_count"),
             F.count(F.lit(1)).alias("distinct_parts"),
             F.sum("_pieces").cast(schemas.SUM_QTY).alias("pieces"),
-        ).write.mode("overwrite").parquet(result)
+        ).write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch_id={batch_id}")
 
     writer = (per_part.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return _run(writer)
 
 
+def latest_result(spark: SparkSession, result: str) -> DataFrame:
+    """The newest complete table written by ``productivity_stream`` under ``result``."""
+    versions = spark.read.parquet(result)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 def _balance_path(state: str, batch_id: int) -> str:
     return f"{state.rstrip('/')}/batch_id={batch_id}"
 

@@ -54,7 +54,7 @@ def test_productivity_stream_equals_batch_after_restart(spark):
     _land(log, "id", landing, 4, range(1, 4))
     jobs.productivity_stream(spark, landing, result, checkpoint, start, end)
     batch = reports.productivity(log, start, end).select("user_id", "row_count", "distinct_parts", "pieces")
-    streamed = spark.read.parquet(result).select(*batch.columns)
+    streamed = jobs.latest_result(spark, result).select(*batch.columns)
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "productivity_stream")
 
 
