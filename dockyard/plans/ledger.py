@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.functions.sequencing import assign_consecutive_ids, max_id
+from dockyard.functions.sequencing import assign_consecutive_ids, auto_block_width, max_id
 from dockyard.operators import audit, ledger
 from dockyard.plans import settings as cfg
 from dockyard.sources import store
@@ -89,9 +89,15 @@ FROM scans WHERE line_id = 0
 
 
 def _numbered_label_rows(t: Tables, allocated: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Label rows with log ids after the current maximum, in (seq, part) order.
+
+    The order key is about twice ``seq``, so its block width comes from the
+    written allocation instead of another pass over the label rows.
+    """
     rows = ledger.scan_log_rows(allocated, new_lines, cfg.RUN_TIME)
     ordered = rows.withColumn("_order", F.col("seq") * 2 + F.col("part") - 1)
-    return assign_consecutive_ids(ordered, "_order", max_id(t.scan_log), "id").drop("_order")
+    width = 2 * auto_block_width(allocated, "seq")
+    return assign_consecutive_ids(ordered, "_order", max_id(t.scan_log), "id", block_width=width).drop("_order")
 
 
 LABEL_ROW_COLUMNS = [
@@ -111,7 +117,8 @@ def label_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label rows a batch of counts appends to the scan log, with new log ids."""
     t = Tables(spark, base_dir)
     allocated = publish_allocation(t)
-    new_lines = ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME)
+    new_lines = store.publish(ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME),
+                              "undeclared_lines")
     rows = _numbered_label_rows(t, allocated, new_lines)
     appended = store.publish(conform(rows, "scan_log", keep=["seq", "part"]), "scan_log_appended")
     return appended.select(*LABEL_ROW_COLUMNS)
