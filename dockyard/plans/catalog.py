@@ -53,12 +53,18 @@ def catalog_merge_report(spark: SparkSession, base_dir: str) -> DataFrame:
         next_products, diff, counts = catalog.merge_catalog(t.products, t.catalog_feed, cfg.RUN_TIME)
         published = store.publish(next_products, "products")
         diff = store.publish(diff, "catalog_diff")
-        store.publish(counts, "catalog_merge_counts")
-    actions = diff.select(
+        counts = store.publish(counts, "catalog_merge_counts")
+    def count_of(*names: str):
+        return F.coalesce(F.sum(F.when(F.col("count_name").isin(*names), F.col("n"))), F.lit(0))
+
+    run = counts.groupBy().agg(
         F.lit("catalog_merge").alias("operation"),
-        F.when(F.col("action") == "new", "inserted").otherwise("updated").alias("action"),
+        count_of("new").alias("inserts"),
+        count_of("changed", "unchanged").alias("updates"),
+        count_of("received").alias("total"),
+        F.lit(False).alias("failed"),
     )
-    store.append(audit.audit_runs(actions, cfg.RUN_TIME, {"catalog_merge": elapsed()}), "run_audit")
+    store.append(audit.audit_counts(run, cfg.RUN_TIME, {"catalog_merge": elapsed()}), "run_audit")
     return published.select("id", "pn", "description", "position", "position_aux", "class_code", "status",
                             "updated_at")
 

@@ -18,9 +18,14 @@ def receipt_staging_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     with audit.stopwatch() as elapsed:
         staged = store.publish(enrichment.stage_receipt_feed(t.receipt_feed, cfg.RUN_TIME), "receipt_staging")
-    actions = staged.select(F.lit("receipt_staging").alias("operation"), F.lit("inserted").alias("action"))
-    store.append(audit.audit_runs(actions, cfg.RUN_TIME, {"receipt_staging": elapsed()},
-                                  description="staged goods-receipt records"), "run_audit")
+    # Inserts are the staged records; the total is every uploaded row, repeats included.
+    actions = t.receipt_feed.select(F.lit("receipt_staging").alias("operation"), F.lit("received").alias("action")) \
+        .unionByName(staged.select(F.lit("receipt_staging").alias("operation"), F.lit("inserted").alias("action")))
+    run = actions.groupBy("operation").agg(
+        F.count_if(F.col("action") == "inserted").alias("inserts"), F.lit(0).alias("updates"),
+        F.count_if(F.col("action") == "received").alias("total"), F.lit(False).alias("failed"))
+    store.append(audit.audit_counts(run, cfg.RUN_TIME, {"receipt_staging": elapsed()},
+                                    description="staged goods-receipt records"), "run_audit")
     return staged
 
 
