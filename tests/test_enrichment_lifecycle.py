@@ -222,3 +222,18 @@ def test_listing_export_round_trip_keeps_nulls(spark):
     assert set(obj) == set(sinks.LISTING_FIELDS) and obj["revised_qty"] is None and obj["ended_at"] is None
     assert obj["grn1"] == "05/01/2026" and obj["created_at"] == "05/01/2026 08:09:10"
     assert D(str(obj["qty"])) == D("1.2345")
+
+
+def test_audit_rows_skip_runs_that_did_nothing(spark):
+    from dockyard.operators import audit
+    actions = spark.createDataFrame(
+        [("import", "inserted"), ("import", "updated"), ("import", "ignored"), ("failed_run", "error")],
+        "operation string, action string")
+    rows = {r["operation"]: r for r in audit.audit_runs(actions, NOW, {"import": 12}).collect()}
+    assert (rows["import"]["inserts"], rows["import"]["updates"], rows["import"]["total"]) == (1, 1, 3)
+    assert rows["import"]["status"] == "ok" and rows["import"]["duration_ms"] == 12
+    assert rows["failed_run"]["status"] == "error"
+    empty = spark.createDataFrame([("noop", 0, 0, 0, False)],
+                                  "operation string, inserts long, updates long, total long, failed boolean")
+    assert audit.audit_counts(empty, NOW).count() == 0
+    assert audit.audit_counts(empty, NOW, always=True).count() == 1
