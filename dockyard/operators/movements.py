@@ -129,3 +129,24 @@ def bin_utilisation(scan_log: DataFrame, movements: DataFrame, positions: DataFr
         F.count(F.lit(1)).alias("label_rows"),
         F.sum("revised_qty").cast("decimal(28,4)").alias("pieces"),
     ).join(registry, "bin", "left").withColumn("registered", F.coalesce("registered", F.lit(False)))
+
+
+def operator_hourly_load(scan_log: DataFrame, movements: DataFrame) -> DataFrame:
+    """Live label rows counted and placement events made per user and hour of day, pooled over days.
+
+    Both sides are reduced per (user, hour) before one full outer join, so a
+    busy user never fans out; hours with activity on one side only show 0 on
+    the other. Placements with unreadable times are left out.
+    """
+    counted = scan_log.filter(is_live("status")).groupBy(
+        "user_id", F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("label_rows"))
+    placed = movements.withColumn("_t", iso_timestamp("created_at")).filter(F.col("_t").isNotNull()).groupBy(
+        "user_id", F.hour("_t").alias("hour")).agg(F.count(F.lit(1)).alias("placements"))
+    joined = counted.join(placed, (counted["user_id"].eqNullSafe(placed["user_id"])) &
+                          (counted["hour"] == placed["hour"]), "full")
+    return joined.select(
+        F.coalesce(counted["user_id"], placed["user_id"]).alias("user_id"),
+        F.coalesce(counted["hour"], placed["hour"]).alias("hour"),
+        F.coalesce("label_rows", F.lit(0)).alias("label_rows"),
+        F.coalesce("placements", F.lit(0)).alias("placements"),
+    )

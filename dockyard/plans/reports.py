@@ -534,3 +534,20 @@ FROM scan_log l JOIN p ON p.id = l.id
 WHERE l.status IS NOT NULL AND l.status <> 'E' AND p.bin IS NOT NULL
 GROUP BY p.bin
 """
+
+
+def operator_hourly_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label rows and placements per user and hour of day, to plan shifts."""
+    t = Tables(spark, base_dir)
+    return movements.operator_hourly_load(t.scan_log, t.movements)
+
+
+OPERATOR_HOURLY_LOAD_SQL = f"""
+WITH c AS (SELECT user_id, CAST(hour(created_at) AS INTEGER) AS hour, count(*) AS label_rows FROM scan_log
+           WHERE status IS NOT NULL AND status <> 'E' GROUP BY ALL),
+p AS (SELECT m.user_id, CAST(hour({_MOVEMENT_TS_SQL}) AS INTEGER) AS hour, count(*) AS placements FROM movements m
+      WHERE {_MOVEMENT_TS_SQL} IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c.user_id, p.user_id) AS user_id, coalesce(c.hour, p.hour) AS hour,
+  coalesce(c.label_rows, 0) AS label_rows, coalesce(p.placements, 0) AS placements
+FROM c FULL OUTER JOIN p ON c.user_id IS NOT DISTINCT FROM p.user_id AND c.hour = p.hour
+"""

@@ -38,6 +38,7 @@ CASES = [
     (R.operator_cancel_rate_report, R.OPERATOR_CANCEL_RATE_SQL),
     (R.dock_to_stock_report, R.DOCK_TO_STOCK_SQL),
     (R.bin_utilisation_report, R.BIN_UTILISATION_SQL),
+    (R.operator_hourly_load_report, R.OPERATOR_HOURLY_LOAD_SQL),
 ]
 
 
