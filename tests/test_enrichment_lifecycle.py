@@ -237,3 +237,22 @@ def test_audit_rows_skip_runs_that_did_nothing(spark):
                                   "operation string, inserts long, updates long, total long, failed boolean")
     assert audit.audit_counts(empty, NOW).count() == 0
     assert audit.audit_counts(empty, NOW, always=True).count() == 1
+
+
+def test_manifest_upload_quarantines_mistyped_and_corrupt_records(spark):
+    folder = tempfile.mkdtemp(prefix="dockyard-manifest-")
+    # Made-up upload lines for the test; the last one is deliberately not JSON.
+    text = "\n".join([
+        json.dumps({"seq": 1, "pn": "P1", "description": "d", "reference": "R1", "qty": 3.5, "waybill": "W1",
+                    "process_lines": "2"}),
+        json.dumps({"seq": 2, "pn": "P1", "description": "d", "reference": "R1", "qty": "lots", "waybill": "W1",
+                    "process_lines": "2"}),
+        '{"seq": 3, "pn": "P1", "descr',
+    ]) + "\n"
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write(text)
+    typed, bad = feeds.read_feed(spark, "manifest_feed", folder)
+    assert [(r["seq"], r["qty"]) for r in typed.collect()] == [(1, D("3.5"))]
+    problems = sorted((r["seq"] is None, tuple(r["problems"])) for r in bad.collect())
+    assert problems == [(False, ("qty",)),
+                        (True, ("pn", "description", "reference", "qty", "waybill", "process_lines"))]
