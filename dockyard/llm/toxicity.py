@@ -157,9 +157,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER
     share = F.when(F.col("toxic") == 1, sample_per_class / max(1, sizes.get(1, 0))).otherwise(
         sample_per_class / max(1, sizes.get(0, 0)))
     sample = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    terms = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(hashed_terms(t))), "array<long>",
-                         F.PandasUDFType.SCALAR)
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", terms("text").alias("terms"))
+
+    def terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(hashed_terms(t)) for t in texts], dtype=object)
+
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(
+        "doc_id", "toxic", F.pandas_udf(terms, "array<long>")("text").alias("terms"))
     table = rows.toPandas().sort_values("doc_id", kind="stable")
     return fit([np.asarray(t, np.int64) for t in table["terms"]], table["toxic"].to_numpy(np.float64))
 
