@@ -17,7 +17,7 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(prints) // 64) * 64, "<u8")
     padded[: len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return np.packbits(bits.T, axis=1, bitorder="little").view("<u8")
+    return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u8")
 
 
 def _count(counters: list[np.ndarray], over: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int):
     for low in range(0, len(left), QUERIES_AT_ONCE):
         strip = left[low : low + QUERIES_AT_ONCE].astype("<u8")
         masks = bit_planes(strip)  # only its bits are needed, one full word per query and plane
-        masks = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")[:, : len(strip)].astype(np.uint64) * ones
+        masks = np.unpackbits(np.ascontiguousarray(masks).view(np.uint8), axis=1, bitorder="little")[:, : len(strip)].astype(np.uint64) * ones
         shape = (len(strip), words)
         counters = [np.full(shape, ones if start >> k & 1 else 0, np.uint64) for k in range(width)]
         over = np.zeros(shape, np.uint64)
@@ -58,7 +58,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int):
             if p % 8 == 6:
                 open_ = over != ones
                 q, w, over, counters = q[open_], w[open_], over[open_], [c[open_] for c in counters]
-        hits = np.unpackbits((~over).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        hits = np.unpackbits(np.ascontiguousarray(~over).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         row, lane = np.nonzero(hits)
         i, j = q[row] + low, w[row] * 64 + lane
         inside = j < len(right)
