@@ -78,7 +78,11 @@ def as_timestamp(value: str | dt.datetime | dt.date) -> Column:
 
 
 def between(c: str | Column, start, end) -> Column:
-    """Inclusive range test; both bounds are required and NULL fails."""
+    """Inclusive range test for filters; both bounds are required and a NULL value is filtered out.
+
+    The plain comparison lets Spark push the period down to the scan. Wrap it in
+    ``true_or_false`` before negating or returning it.
+    """
     if start is None or end is None:
         raise ValueError("a period needs both bounds")
-    return true_or_false(col_(c).between(start, end))
+    return col_(c).between(start, end)

@@ -480,7 +480,7 @@ def lead_time_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_parts_approx(scan_log: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_parts_approx(scan_log: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated distinct parts per user over live label rows.
 
     Each user keeps an HLL sketch that is merged across partitions; small

@@ -64,7 +64,7 @@ def typed_records(checked: DataFrame, kind: str) -> DataFrame:
 def quarantined_records(checked: DataFrame) -> DataFrame:
     """The invalid records of ``check_feed`` with their raw text and failing fields."""
     return checked.filter(~F.col("valid")).select(
-        F.col("_t.seq").cast("long").alias("seq"), "raw", "problems")
+        F.col("_t.seq").try_cast("long").alias("seq"), "raw", "problems")
 
 
 def read_feed(spark: SparkSession, kind: str, path: str) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +84,7 @@ def intake(spark: SparkSession, folders: dict[str, str]) -> tuple[DataFrame, Dat
     typed: dict[str, DataFrame] = {}
     for kind, path in folders.items():
         checked = check_feed(spark, kind, path)
-        rows = checked.select(F.lit(kind).alias("feed"), F.col("_t.seq").cast("long").alias("seq"), "valid")
+        rows = checked.select(F.lit(kind).alias("feed"), F.col("_t.seq").try_cast("long").alias("seq"), "valid")
         bad = quarantined_records(checked).withColumn("feed", F.lit(kind))
         typed[kind] = typed_records(checked, kind)
         report = rows if report is None else report.unionByName(rows)

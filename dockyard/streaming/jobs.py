@@ -19,7 +19,8 @@ from dockyard.operators.movements import normalize_movements
 
 
 def _source(spark: SparkSession, schema, path: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips files dated over a week before the newest one it has seen; late uploads must arrive too.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

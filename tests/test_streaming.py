@@ -70,3 +70,16 @@ def test_movement_stream_keeps_repeats_and_loses_nothing(spark):
     jobs.ingest_movements_stream(spark, landing, sink, checkpoint, NOW)
     batch = normalize_movements(raw.drop("_k"), NOW)
     assert_same_rows(spark_rows(spark.read.parquet(sink).select(*batch.columns)), spark_rows(batch), "movements")
+
+
+def test_files_with_old_dates_arrive_after_newer_ones(spark):
+    raw = read_table(spark, sf_dir(BASE), "movements").limit(60)
+    landing, sink, checkpoint = _scratch()
+    raw.coalesce(1).write.parquet(landing)
+    jobs.ingest_movements_stream(spark, landing, sink, checkpoint, NOW)
+    before = set(os.listdir(landing))
+    raw.coalesce(1).write.mode("append").parquet(landing)
+    for name in set(os.listdir(landing)) - before:
+        os.utime(os.path.join(landing, name), (1_000_000_000, 1_000_000_000))
+    jobs.ingest_movements_stream(spark, landing, sink, checkpoint, NOW)
+    assert spark.read.parquet(sink).count() == 120
