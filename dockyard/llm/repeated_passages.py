@@ -9,6 +9,8 @@ are the single strings compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from dockyard.sources.tables import table_path
 
 WINDOW = 400
 _SEED = 64
+_ROWS_AT_ONCE = 50_000
 _MIX = [np.uint64(m) for m in np.random.default_rng(11).integers(1 << 62, 1 << 63, 16, dtype=np.int64) * 2 + 1]
 _BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.int64).astype(np.uint64)
 
@@ -50,28 +53,43 @@ def window_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return whole, np.minimum(least[:count], least[wanted - size : wanted - size + count])
 
 
-def _runs(texts: pd.Series) -> pd.Series:
-    out = []
-    for text in texts:
-        whole, seed = window_hashes(text)
-        first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.empty(0, int)
-        last = np.append(first[1:], len(seed)) - 1 if len(seed) else first
-        # The strings of a run of normal length overlap, so the first and the last one tell all of it.
-        values = whole.tolist()
-        # In periodic text a run repeats strings of its own, or is too long for that rule.
-        odd = [b - a >= WINDOW or len(set(values[a : b + 1])) <= b - a for a, b in zip(first, last)]
-        kind = _join(whole[first], whole[last], 14) + (last - first).astype(np.uint64)
-        out.append([{"start": int(a), "end": int(b), "seed": int(s), "kind": int(k), "odd": bool(x)} for a, b, s, k, x in zip(
-            first, last, seed[first].view(np.int64), kind.view(np.int64), odd)])
-    return pd.Series(out, dtype=object)
+def _joined(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Tables of bounded size made of the small ones of single texts."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(pd.DataFrame(part))
+        rows += len(held[-1])
+        if rows >= _ROWS_AT_ONCE:
+            yield pd.concat(held)
+            held, rows = [], 0
+    if held:
+        yield pd.concat(held)
+
+
+def _runs_of(key: str, text: str) -> dict[str, np.ndarray]:
+    whole, seed = window_hashes(text)
+    first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+    last = np.append(first[1:], len(seed)) - 1
+    # The strings of a run of normal length overlap, so the first and the last one tell all of it.
+    kind = _join(whole[first], whole[last], 14) + (last - first).astype(np.uint64)
+    values = whole.tolist()
+    # In periodic text a run repeats strings of its own, or is too long for that rule.
+    odd = [b - a >= WINDOW or len(set(values[a : b + 1])) <= b - a for a, b in zip(first.tolist(), last.tolist())]
+    return {"key": key, "start": first, "end": last, "seed": seed[first].view(np.int64), "kind": kind.view(np.int64), "odd": odd}
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _joined(_runs_of(k, t) for batch in batches for k, t in zip(batch["key"], batch["text"])
+                   if len(t.encode()) >= WINDOW)
+
+
+def _strings_of(key: str, text: str, runs) -> dict[str, np.ndarray]:
+    at = np.concatenate([np.arange(r["start"], r["end"] + 1) for r in runs])
+    return {"key": key, "at": at, "hash": window_hashes(text)[0].view(np.int64)[at]}
 
 
-def _strings(texts: pd.Series, runs: pd.Series) -> pd.Series:
-    out = []
-    for text, own in zip(texts, runs):
-        whole = window_hashes(text)[0].view(np.int64)
-        out.append([{"at": at, "hash": int(whole[at])} for r in own for at in range(r["start"], r["end"] + 1)])
-    return pd.Series(out, dtype=object)
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _joined(_strings_of(*row) for batch in batches for row in zip(batch["key"], batch["text"], batch["runs"]))
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -102,18 +120,15 @@ def cut_repeated_passages(docs: DataFrame, text_col: str = "text", out_col: str
     key = unused_name(docs, "_text_key")
     docs = docs.withColumn(key, F.concat_ws(":", F.xxhash64(text), F.crc32(text.cast("binary")), F.length(text)))
     texts = docs.select(F.col(key).alias("key"), text.alias("text"))
-    runs = texts.select("key", F.pandas_udf(
-        _runs, "array<struct<start: int, end: int, seed: long, kind: long, odd: boolean>>")("text").alias("runs"))
-    runs = runs.select("key", F.explode_outer("runs").alias("run")).filter("run IS NOT NULL").select("key", "run.*").checkpoint()
+    runs = texts.mapInPandas(_runs, "key string, start int, end int, seed long, kind long, odd boolean").checkpoint()
     kinds = runs.groupBy("seed", "kind", "odd").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "end")).alias("one"))
     kinds = kinds.checkpoint()
     # Strings are compared one by one where a run differs from others of its seed, or may repeat a string itself.
     open_seeds = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds"), F.max("odd").alias("any_odd"))
     single = kinds.join(open_seeds.filter("kinds > 1 OR any_odd").select("seed"), "seed").groupBy("one.key").agg(
         F.collect_list(F.struct("one.start", "one.end")).alias("runs"))
-    strings = texts.join(single, "key").select("key", F.pandas_udf(
-        _strings, "array<struct<at: int, hash: long>>")("text", "runs").alias("strings"))
-    strings = strings.select("key", F.explode_outer("strings").alias("s")).select("key", "s.*").checkpoint()
+    strings = texts.join(single, "key").select("key", "text", "runs")
+    strings = strings.mapInPandas(_strings, "key string, at int, hash long").checkpoint()
     repeated = strings.groupBy("hash").count().filter("count > 1").select("hash")
     found = strings.join(repeated, "hash").select("key", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
     whole = runs.join(kinds.filter("n > 1").select("seed", "kind", "odd"), ["seed", "kind", "odd"]).select(
