@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.columns import unused_name
@@ -66,7 +66,7 @@ def _joined(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held)
 
 
-def _runs_of(key: str, text: str) -> dict[str, np.ndarray]:
+def _runs_of(key: int, text: str) -> dict[str, np.ndarray]:
     whole, seed = window_hashes(text)
     first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
     last = np.append(first[1:], len(seed)) - 1
@@ -83,7 +83,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                    if len(t.encode()) >= WINDOW)
 
 
-def _strings_of(key: str, text: str, runs) -> dict[str, np.ndarray]:
+def _strings_of(key: int, text: str, runs) -> dict[str, np.ndarray]:
     at = np.concatenate([np.arange(r["start"], r["end"] + 1) for r in runs])
     return {"key": key, "at": at, "hash": window_hashes(text)[0].view(np.int64)[at]}
 
@@ -113,14 +113,15 @@ def cut_repeated_passages(docs: DataFrame, text_col: str = "text", out_col: str
 
     Removed is every byte inside a string of ``WINDOW`` bytes that also starts
     elsewhere in the table. All copies go, the first one too. NULL is an empty text.
+    Texts and strings count as equal if their 64-bit hashes are.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.drop(out_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
     key = unused_name(docs, "_text_key")
-    docs = docs.withColumn(key, F.concat_ws(":", F.xxhash64(text), F.crc32(text.cast("binary")), F.length(text)))
+    docs = docs.withColumn(key, F.xxhash64(text))
     texts = docs.select(F.col(key).alias("key"), text.alias("text"))
-    runs = texts.mapInPandas(_runs, "key string, start int, end int, seed long, kind long, odd boolean").checkpoint()
+    runs = texts.mapInPandas(_runs, "key long, start int, end int, seed long, kind long, odd boolean").checkpoint()
     kinds = runs.groupBy("seed", "kind", "odd").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "end")).alias("one"))
     kinds = kinds.checkpoint()
     # Strings are compared one by one where a run differs from others of its seed, or may repeat a string itself.
@@ -128,9 +129,9 @@ def cut_repeated_passages(docs: DataFrame, text_col: str = "text", out_col: str
     single = kinds.join(open_seeds.filter("kinds > 1 OR any_odd").select("seed"), "seed").groupBy("one.key").agg(
         F.collect_list(F.struct("one.start", "one.end")).alias("runs"))
     strings = texts.join(single, "key").select("key", "text", "runs")
-    strings = strings.mapInPandas(_strings, "key string, at int, hash long").checkpoint()
-    repeated = strings.groupBy("hash").count().filter("count > 1").select("hash")
-    found = strings.join(repeated, "hash").select("key", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
+    strings = strings.mapInPandas(_strings, "key long, at int, hash long")
+    found = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("n > 1").select(
+        "key", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
     whole = runs.join(kinds.filter("n > 1").select("seed", "kind", "odd"), ["seed", "kind", "odd"]).select(
         "key", "start", (F.col("end") + WINDOW).alias("end"))
     spans = found.unionByName(whole).distinct().groupBy(F.col("key").alias(key)).agg(
