@@ -1,11 +1,13 @@
 """Finding and redacting personal data with candidate patterns and boosted trees.
 
 Strict patterns with checks find what is certain: e-mail and IP addresses, card
-and phone numbers. Loose patterns propose more spans, which may overlap. Trees
-boosted on the candidates' format and surroundings learn what the certain ones
-look like, and a threshold per kind, set on texts the trees never saw, decides
-which further candidates count. Everything runs in DataFrame expressions; only
-counts per candidate shape reach the training code.
+and phone numbers. Loose patterns propose more spans, which may overlap, and end
+before another number begins. A proposal that satisfies the strict pattern and
+check on its own counts. For other spellings, trees boosted on the grouping and
+surroundings of the candidates tell personal data from numbers that fail a check,
+and a threshold per kind, set on texts the trees never saw, decides which count.
+Spellings that no check settles are judged but not learned from. Everything runs in
+DataFrame expressions; only counts per candidate shape reach the training code.
 """
 
 from __future__ import annotations
@@ -28,18 +30,24 @@ STRICT = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_DOT = r"(?:\.| \. | ?[(\[](?:dot|\.)[)\]] ?)"
+# Where a number ends because an IP address or a card number follows it.
+_NEXT = r"(?! [0-9]{1,3}+(?:\.[0-9]{1,3}+){3}+| [0-9]{13}| (?:[0-9]{4}[ -]){3}[0-9])"
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]++"
-             r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]{1,3}+(?:[.,:_][0-9]{1,3}+){3}+",
-    "card": r"(?<![0-9])[0-9](?:[ ._/-]?[0-9]){11,}+",
-    "phone": r"(?<![0-9(+])[+(]{0,2}[0-9][ ()./0-9-]{5,}(?<=[0-9])",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| @ | ?[(\[]at[)\]] ?)[A-Za-z0-9-]++"
+             rf"(?:{_DOT}[A-Za-z0-9-]++)++",
+    "ip": rf"(?<![0-9])(?<![0-9][.,:_])[0-9]{{1,3}}+(?:(?:[,:_]|{_DOT})[0-9]{{1,3}}+){{3}}+",
+    "card": r"(?<![0-9])(?:(?:[0-9]{4}[ ._/-]?){3}[0-9]{4}(?![0-9])|[0-9]{13,19}+"
+            rf"|[0-9](?:{_NEXT}[ ._/-]?[0-9]){{11,}}+)",
+    "phone": r"(?<![0-9(+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ ./-]?[0-9]{3}[ .-][0-9]{4}(?![0-9]|[ .-][0-9]{1,2}(?![0-9.]))"
+             rf"|[+(]{{0,2}}[0-9](?:{_NEXT}[ ()./-]{{0,4}}+[0-9]){{6,}}+)",
 }
 
 # Words before a span that announce personal data.
 HINTS = ("address", "call", "card", "contact", "email", "fax", "ip", "mail", "mobile", "phone", "tel", "visa")
 
-FEATURES = ("kind", "digits", "letters", "marks", "gaps", "plus", "before", "after", "hinted")
+# Nothing that the strict patterns ask for, such as a plus sign: the trees would learn to reject every other spelling.
+FEATURES = ("kind", "groups", "before", "after", "hinted")
 
 MIN_PRECISION = 0.9
 # The commonest candidate shapes, with their counts over all texts, that the trees are trained on.
@@ -105,33 +113,63 @@ def _side(char: Column) -> Column:
     return F.when((char == "") | char.rlike(r"\s"), 0).when(char.rlike(r"\p{L}"), 1).when(char.rlike("[0-9]"), 2).otherwise(3)
 
 
-def _features(span: Column) -> list[Column]:
+def _hinted(span: Column) -> Column:
+    return F.lower(F.regexp_extract(span["before"], r"([A-Za-z]+)[^A-Za-z]*$", 1)).isin(*HINTS)
+
+
+def _groups(value: Column) -> Column:
+    return F.least(F.size(F.regexp_extract_all(value, F.lit("[0-9]++"), F.lit(0))), F.lit(6))
+
+
+def _features(span: Column, kind: str) -> list[Column]:
+    return [span["rank"], F.lit(0) if kind == "email" else _groups(span["value"]),
+            _side(F.right(span["before"], F.lit(1))), _side(span["after"]), _hinted(span).cast("int")]
+
+
+# Dates, amounts with thousands and book numbers have as many digits as phone numbers.
+_NO_PHONE = (r"^(?:(?:19|20)[0-9]{2}[-./ ][01]?[0-9][-./ ][0-3]?[0-9](?![0-9])|[0-3]?[0-9][-./][0-3]?[0-9][-./](?:19|20)[0-9]{2}(?![0-9])"
+             r"|[0-9]{1,3}(?:\.[0-9]{3})+$|97[89][ -]?[0-9])")
+
+
+def _refuted(span: Column, kind: str) -> Column:
+    """Whether a check that holds for any spelling shows that a candidate is no personal data of its kind."""
     value = span["value"]
+    if kind == "email":
+        return ~value.rlike("[A-Za-z]{2}$")
+    in_word = (_groups(value) == 1) & ((_side(F.right(span["before"], F.lit(1))) == 1) | (_side(span["after"]) == 1))
+    if kind == "ip":
+        return ~_VALID["ip"](F.regexp_replace(value, "[^0-9]+", "."))
+    if kind == "card":
+        return in_word | ~F.length(_digits(value)).between(12, 19) | ~_luhn(value)
+    return in_word | ~_VALID["phone"](value) | value.rlike(_NO_PHONE)
 
-    def count(chars: str, most: int) -> Column:
-        return F.least(F.length(F.regexp_replace(value, f"[^{chars}]", "")), F.lit(most))
 
-    word = F.lower(F.regexp_extract(span["before"], r"([A-Za-z]+)[^A-Za-z]*$", 1))
-    return [span["rank"], count("0-9", 20), count("A-Za-z", 8), count("._,:/@-", 5), count(" ()", 5),
-            value.startswith("+").cast("int"), _side(F.right(span["before"], F.lit(1))), _side(span["after"]),
-            word.isin(*HINTS).cast("int")]
+def _verdict(span: Column, kind: str) -> Column:
+    """2 for what the strict pattern and check accept on its own, 1 to be judged, 0 for no personal data, -1 for no idea."""
+    strict = span["value"].rlike(f"^(?:{STRICT[kind]})$") & _VALID[kind](span["value"])
+    # Lists and time codes look like addresses with other marks.
+    vague = span["value"].rlike("[,:_]") & ~_hinted(span) if kind == "ip" else F.lit(False)
+    return F.when(strict, 2).when(_refuted(span, kind), 0).when(vague, -1).otherwise(1)
 
 
 def with_candidates(docs: DataFrame, text_col: str, certain: str, possible: str) -> DataFrame:
-    """``docs`` with the certain spans and the other candidates, which overlap no certain span, in two new columns."""
+    """``docs`` with the certain spans and the loosely matched candidates in two new columns."""
+    def place(span: Column, *more: Column) -> Column:
+        return F.struct(*[span[n].alias(n) for n in ("start", "rank", "end")], *more)
+
+    def judged(kind: str) -> Callable[[Column], Column]:
+        return lambda s: place(s, _verdict(s, kind).alias("verdict"), F.array(*_features(s, kind)).alias("features"))
+
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     flag = unused_name(docs, "_worth")
     # Most texts have no digit and no @ and need one quick look only.
     docs = docs.withColumn(flag, text.rlike("[0-9@]") | text.contains("at)") | text.contains("at]"))
     strict = [F.filter(_found(text, F.col(flag), STRICT[k], r), _valid(k)) for r, k in enumerate(KINDS)]
-    loose = [_found(text, F.col(flag), LOOSE[k], r) for r, k in enumerate(KINDS)]
-
-    def place(span: Column, *more: Column) -> Column:
-        return F.struct(*[span[n].alias(n) for n in ("start", "rank", "end")], *more)
+    loose = [F.transform(_found(text, F.col(flag), LOOSE[k], r), judged(k)) for r, k in enumerate(KINDS)]
 
     return docs.withColumns({
         certain: F.array_sort(F.transform(F.concat(*strict), lambda s: place(s))),
-        possible: F.transform(F.concat(*loose), lambda s: place(s, F.array(*_features(s)).alias("features"))),
+        possible: F.concat(*loose),
     }).drop(flag)
 
 
@@ -201,20 +239,24 @@ def train(found: DataFrame, text_col: str, certain: str, possible: str,
           min_precision: float = MIN_PRECISION) -> tuple[list, list[float]]:
     """Trees and thresholds from the candidates of all texts, counted by shape before anything leaves the executors.
 
-    A fifth of the texts, by a hash, only sets the thresholds.
+    Hits are certain spans, misses are candidates that fail a check. A fifth of the texts, by a hash, only sets the thresholds.
     """
     # A plain explode would add a test for empty arrays in front, which computes the candidates again.
     spans = found.select(F.pmod(F.xxhash64(text_col), F.lit(5)).alias("fold"), certain,
                          F.explode_outer(possible).alias("span")).filter("span IS NOT NULL")
     names = [f"f{i}" for i in range(len(FEATURES))]
+    span = F.col("span")
     shapes = spans.select(
-        (F.col("fold") == 0).alias("held_out"), _overlaps(F.col("span"), F.col(certain), same_kind=True).alias("hit"),
-        *[F.col("span")["features"][i].alias(n) for i, n in enumerate(names)],
-    ).groupBy("held_out", *names).agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("hit").cast("long")).alias("hits"))
+        (F.col("fold") == 0).alias("held_out"), _overlaps(span, F.col(certain), same_kind=True).alias("hit"),
+        ((span["verdict"] == 0) & ~_overlaps(span, F.col(certain))).alias("miss"),
+        *[span["features"][i].alias(n) for i, n in enumerate(names)],
+    ).filter("hit OR miss").groupBy("held_out", *names).agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("hit").cast("long")).alias("hits"))
     rows = shapes.orderBy(F.desc("count"), "held_out", *names).limit(MAX_SHAPES).collect()
     table = np.array([[int(v) for v in r] for r in rows], np.int64).reshape(-1, len(names) + 3)
     tests = table[:, 0] == 1
-    x, count, hits = table[:, 1:-2], table[:, -2].astype(float), table[:, -1].astype(float)
+    x, hits = table[:, 1:-2], table[:, -1].astype(float)
+    # One in ten unrelated numbers passes the check sum of cards, so nine that fail stand for one that would be judged.
+    count = hits + (table[:, -2] - hits) / np.where(x[:, 0] == KINDS.index("card"), 9, 1)
     trees = boost(x[~tests], count[~tests], hits[~tests])
     score = np.sum([_apply(t, x[tests]) for t in trees], axis=0) if trees else np.zeros(tests.sum())
     return trees, thresholds(np.round(score, 9), x[tests, 0], count[tests], hits[tests], min_precision)
@@ -232,7 +274,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     """``docs`` with a struct column ``out_col``: the ``certain`` spans and ``all`` spans, in order of their start.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive).
-    NULL is an empty text. Where no text holds certain spans, none are added.
+    NULL is an empty text. Where no text holds certain spans, no other spellings are added.
     """
     docs = docs.drop(out_col)
     certain = unused_name(docs, "_certain")
@@ -243,15 +285,14 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
     def chosen(span: Column) -> Column:
         score = F.round(sum((_tree_column(t, span["features"]) for t in trees), F.lit(0.0)), 9)
         limit = F.element_at(F.array(*map(F.lit, limits)), span["rank"] + 1)
-        return ~_overlaps(span, F.col(certain)) & (score >= limit)
+        return ~_overlaps(span, F.col(certain)) & ((span["verdict"] == 2) | (span["verdict"] == 1) & (score >= limit))
 
     def plain(spans: Column) -> Column:
         kinds = F.array(*map(F.lit, KINDS))
         return F.transform(spans, lambda s: F.struct(F.element_at(kinds, s["rank"] + 1).alias("kind"),
                                                      s["start"].alias("start"), s["end"].alias("end")))
 
-    more = F.filter(possible, chosen) if trees and min(limits) < float("inf") else F.slice(possible, 1, 0)
-    more = F.transform(more, lambda s: F.struct(*[s[n].alias(n) for n in ("start", "rank", "end")]))
+    more = F.transform(F.filter(possible, chosen), lambda s: F.struct(*[s[n].alias(n) for n in ("start", "rank", "end")]))
     every = F.array_sort(F.concat(F.col(certain), more))
     return found.withColumn(out_col, F.struct(plain(F.col(certain)).alias("certain"), plain(every).alias("all"))).drop(
         certain, possible)

@@ -61,6 +61,26 @@ def test_certain_personal_data(spark):
         assert set(found) <= {tuple(s) for s in r.personal_data.all}
 
 
+def test_personal_data_that_strict_patterns_miss(spark):
+    # Made-up addresses and numbers.
+    rng = random.Random(4)
+    usual = [f"{rng.choice(['so', 'call', 'the', 'or'])} {v} end {i}" for i in range(200) for v in (
+        f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", f"n{i}@mail.example.com", "4539 1488 0343 6467", "10.0.0.1",
+        "4539148803436468", f"{rng.randint(10**7, 10**8)}")]
+    planted = {
+        "Des +1 (826) 555-4081 190.137.223.20 du": "Des [PHONE] [IP] du",
+        "so +49 30 1234567 190.137.223.20 du": "so [PHONE] [IP] du",
+        "so 2353820953013749 4539148803436467 or": "so 2353820953013749 [CARD] or",
+        "so (826) 555-4081 or 826-555-4082 end": "so [PHONE] or [PHONE] end",
+        "so jo.doe [at] example [dot] com end": "so [EMAIL] end",
+        "so 10[.]0[.]0[.]7 end": "so [IP] end",
+    }
+    planted |= {t: t for t in ("on 2024-01-02 10:20:30 it", "for 1.234.567.890 in", "id 1234567890 end", "3 @ 5.99 each", "look [at] home. Then",
+                               "at 10:20:30:12 cut", "no 4539148803436468 end")}
+    found = redact(spark.createDataFrame([(t,) for t in [*usual, *planted]], "text string").withColumn("old", F.col("text"))).collect()
+    assert {r.old: r.text for r in found if r.old in planted} == planted
+
+
 def test_redaction_keeps_other_text(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.de, or 10.0.0.1."), (2, None), (3, "nothing")], "doc_id int, text string")
     assert {r.doc_id: r.text for r in redact(docs).collect()} == {1: "é mail [EMAIL], or [IP].", 2: None, 3: "nothing"}
