@@ -70,10 +70,14 @@ def _runs_of(key: int, text: str) -> dict[str, np.ndarray]:
     whole, seed = window_hashes(text)
     first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
     last = np.append(first[1:], len(seed)) - 1
-    # The strings of a run of normal length overlap, so the first and the last one tell all of it.
+    # The first and the last string of a run of normal length meet, so they tell all of it.
     kind = _join(whole[first], whole[last], 14) + (last - first).astype(np.uint64)
+    # Longer runs need the strings between them too, each starting where the one before ends.
+    for i in np.flatnonzero(last - first > WINDOW):
+        for at in range(first[i] + WINDOW, last[i], WINDOW):
+            kind[i : i + 1] = _join(kind[i : i + 1], whole[at : at + 1], 14)
     values = whole.tolist()
-    # In periodic text a run repeats strings of its own, or is too long for that rule.
+    # In periodic text a run may repeat strings of its own.
     odd = [b - a >= WINDOW or len(set(values[a : b + 1])) <= b - a for a, b in zip(first.tolist(), last.tolist())]
     return {"key": key, "start": first, "end": last, "seed": seed[first].view(np.int64), "kind": kind.view(np.int64), "odd": odd}
 

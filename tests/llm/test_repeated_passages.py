@@ -18,6 +18,9 @@ def test_matches_counted_strings(spark):
     changed = list(rows[5])
     changed[len(changed) // 2] = "#"
     rows += ["".join(changed), shared[-1] + "q" + shared[-1]]
+    for _ in range(6):
+        periodic = text(280) * 6
+        rows += [periodic, periodic[:840] + "#" + periodic[841:]]
     data = [(t or "").encode() for t in rows]
     counts = Counter(d[i : i + WINDOW] for d in data for i in range(len(d) - WINDOW + 1))
     found = {r.doc_id: r.cut for r in cut_repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")).collect()}
