@@ -48,10 +48,10 @@ HINTS = ("address", "call", "card", "contact", "email", "fax", "ip", "mail", "mo
 
 # Nothing that the strict patterns ask for, such as a plus sign: the trees would learn to reject every other spelling.
 FEATURES = ("kind", "groups", "before", "after", "hinted")
+# Values of each feature. All shapes together are few enough to count every candidate of any corpus.
+FEATURE_SIZES = (len(KINDS), 7, 4, 4, 2)
 
 MIN_PRECISION = 0.9
-# The commonest candidate shapes, with their counts over all texts, that the trees are trained on.
-MAX_SHAPES = 20_000
 TREES = 12
 DEPTH = 3
 STEP = 0.5
@@ -118,7 +118,7 @@ def _hinted(span: Column) -> Column:
 
 
 def _groups(value: Column) -> Column:
-    return F.least(F.size(F.regexp_extract_all(value, F.lit("[0-9]++"), F.lit(0))), F.lit(6))
+    return F.least(F.size(F.regexp_extract_all(value, F.lit("[0-9]++"), F.lit(0))), F.lit(FEATURE_SIZES[1] - 1))
 
 
 def _features(span: Column, kind: str) -> list[Column]:
@@ -251,7 +251,7 @@ def train(found: DataFrame, text_col: str, certain: str, possible: str,
         ((span["verdict"] == 0) & ~_overlaps(span, F.col(certain))).alias("miss"),
         *[span["features"][i].alias(n) for i, n in enumerate(names)],
     ).filter("hit OR miss").groupBy("held_out", *names).agg(F.count(F.lit(1)).alias("count"), F.sum(F.col("hit").cast("long")).alias("hits"))
-    rows = shapes.orderBy(F.desc("count"), "held_out", *names).limit(MAX_SHAPES).collect()
+    rows = sorted(shapes.collect())
     table = np.array([[int(v) for v in r] for r in rows], np.int64).reshape(-1, len(names) + 3)
     tests = table[:, 0] == 1
     x, hits = table[:, 1:-2], table[:, -1].astype(float)

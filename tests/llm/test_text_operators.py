@@ -1,6 +1,7 @@
 """Tokens, personal data, chat examples, fingerprints, shards and learned scores on small invented rows."""
 
 import collections
+import math
 import os
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from dockyard.llm import quality, toxicity
 from dockyard.llm.chat_examples import chat_examples, read_back
 from dockyard.llm.fingerprints import close_fingerprints, fingerprints, likeness, text_key
-from dockyard.llm.personal_data import KINDS, find_personal_data, redact
+from dockyard.llm.personal_data import FEATURE_SIZES, KINDS, find_personal_data, redact, with_candidates
 from dockyard.llm.piece_tokens import PieceTokenizer, default_model, encode_and_decode
 from dockyard.llm.shards import shard_documents, text_place
 
@@ -81,6 +82,13 @@ def test_personal_data_that_strict_patterns_miss(spark):
     assert {r.old: r.text for r in found if r.old in planted} == planted
 
 
+def test_candidates_have_few_shapes(spark):
+    docs = spark.createDataFrame([(t,) for t in _mixed([*PERSONAL, "call ", "[at]", ",", "7/"], 3000, 40)], "text string")
+    found = with_candidates(docs, "text", "certain", "possible").select(F.explode("possible.features").alias("f")).distinct().collect()
+    assert len(found) > 100 and math.prod(FEATURE_SIZES) < 1000
+    assert all(0 <= value < size for r in found for value, size in zip(r.f, FEATURE_SIZES, strict=True))
+
+
 def test_redaction_keeps_other_text(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.de, or 10.0.0.1."), (2, None), (3, "nothing")], "doc_id int, text string")
     assert {r.doc_id: r.text for r in redact(docs).collect()} == {1: "é mail [EMAIL], or [IP].", 2: None, 3: "nothing"}
