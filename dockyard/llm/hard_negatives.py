@@ -152,8 +152,7 @@ def _place(rows: DataFrame, width: int) -> DataFrame:
     slabs = math.ceil(tiles ** (1 / max(1, len(widest))))
     cuts = rows.agg(*[F.percentile_approx(F.col("vector")[k], [i / slabs for i in range(1, slabs)] or [0.5])
                       for k in widest]).first() if widest else []
-    order = [F.size(F.filter(F.array(*map(F.lit, c)), lambda at, k=k: at < F.col("vector")[k]))
-             for k, c in zip(widest, cuts)]
+    order = [sum((F.col("vector")[k] > at).cast("int") for at in c) for k, c in zip(widest, cuts)]
     return rows.repartitionByRange(tiles, *order, "id").withColumn("tile", F.spark_partition_id())
 
 
