@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.sources.store import checkpoint_dir
 from dockyard.sources.tables import table_path
 
 # At most about this many labelled texts of each class train the model.
@@ -85,36 +86,43 @@ class FactorizationMachine:
         if rows:
             vectors = self.vectors[rows]
             total += self.weights[rows].sum() + 0.5 * (vectors.sum(axis=0) ** 2 - (vectors**2).sum(axis=0)).sum()
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30)))) if total > -np.inf else 0.0
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Sorted hashes of the terms whose share of texts differs clearly between the classes."""
-    if not texts:
+def telling_terms(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the terms whose share of texts differs clearly between the classes.
+
+    ``texts`` has columns ``toxic`` and ``terms``. The terms are counted and
+    chosen in Spark; at most ``MAX_TERMS`` hashes are fetched.
+    """
+    sizes = texts.agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("toxic").cast("double").alias("n1")).first()
+    if not sizes["n"]:
         return np.empty(0, np.int64)
-    every, of = np.unique(np.concatenate(texts), return_inverse=True)
-    toxic = np.repeat(labels, [len(t) for t in texts])
-    n, n1 = len(labels), labels.sum()
-    with_term, both = np.bincount(of, minlength=len(every)), np.bincount(of, toxic, len(every))
-    spread = n1 * (n - n1) * with_term * (n - with_term)
-    score = np.divide(n * (n * both - n1 * with_term) ** 2, spread, out=np.zeros(len(every)), where=spread > 0)
-    best = np.argsort(-score, kind="stable")[:MAX_TERMS]
-    return np.sort(every[best[score[best] >= MIN_CHI_SQUARED]])
+    n, n1 = F.lit(sizes["n"]), F.lit(sizes["n1"])
+    counts = texts.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).cast("double").alias("some"), F.sum("toxic").cast("double").alias("both"))
+    spread = n1 * (n - n1) * F.col("some") * (n - F.col("some"))
+    difference = n * F.col("both") - n1 * F.col("some")
+    scored = counts.filter(spread > 0).select("term", (n * difference * difference / spread).alias("score"))
+    best = scored.filter(F.col("score") >= MIN_CHI_SQUARED).orderBy(F.desc("score"), "term").limit(MAX_TERMS)
+    return np.sort(np.array([r["term"] for r in best.collect()], dtype=np.int64))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Train on the term hashes of labelled texts by stochastic gradient steps of adapted size.
+def fit(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
+    """Train on labelled texts, given as those of the sorted ``terms`` they hold, by adapted gradient steps.
 
-    Both classes weigh the same in the steps. Without texts the model is neutral.
+    Both classes weigh the same in the steps. Without texts of both classes or
+    without telling terms nothing can be learned, and every text scores 0.
     """
-    terms = telling_terms(texts, labels)
-    rows = [np.searchsorted(terms, np.intersect1d(terms, t, assume_unique=True)) for t in texts]
+    if len(np.unique(labels)) < 2 or not len(terms):
+        return FactorizationMachine(-np.inf, np.empty(0, np.int64), np.empty(0), np.empty((0, FACTORS)))
+    rows = [np.searchsorted(terms, t) for t in texts]
     random = np.random.default_rng(seed)
     weights, vectors = np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS))
     bias, bias_sum = 0.0, 1e-6
     weight_sum, vector_sum = np.full(len(terms), 1e-6), np.full(vectors.shape, 1e-6)
     share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum())) * len(labels)
-    for _ in range(EPOCHS if len(terms) else 0):
+    for _ in range(EPOCHS):
         order = random.permutation(len(rows))
         for k in range(0, len(order), BATCH):
             batch = order[k : k + BATCH]
@@ -149,22 +157,29 @@ def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER
     """Fit on labelled documents outside the held-out fold.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL in either are
-    skipped. The sample is bounded per class and chosen by a hash of the id, so
-    it is the same in every run. Only the sample's term hashes reach the driver.
+    skipped. Each class gives at most ``sample_per_class`` ids, the first by a
+    hash, so the sample is the same in every run and small enough to send to
+    every task. Only the telling terms of its texts reach the driver.
     """
     usable = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").filter(~held_out()).select("doc_id", "toxic")
-    sizes = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, sample_per_class / max(1, sizes.get(1, 0))).otherwise(
-        sample_per_class / max(1, sizes.get(0, 0)))
-    sample = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    first = [usable.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class)
+             for k in (0, 1)]
+    sample = first[0].unionByName(first[1]).distinct()
 
     def terms(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(hashed_terms(t)) for t in texts], dtype=object)
 
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(
-        "doc_id", "toxic", F.pandas_udf(terms, "array<long>")("text").alias("terms"))
-    table = rows.toPandas().sort_values("doc_id", kind="stable")
-    return fit([np.asarray(t, np.int64) for t in table["terms"]], table["toxic"].to_numpy(np.float64))
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id", "toxic"])
+    rows = rows.select("doc_id", "toxic", F.pandas_udf(terms, "array<long>")("text").alias("terms")).checkpoint()
+    chosen = telling_terms(rows)
+
+    def telling(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.intersect1d(chosen, t, assume_unique=True).tobytes() for t in texts], dtype=object)
+
+    table = rows.select("doc_id", "toxic", F.pandas_udf(telling, "binary")("terms").alias("terms")).toPandas()
+    table = table.sort_values(["doc_id", "toxic"], kind="stable")
+    return fit(chosen, [np.frombuffer(t, np.int64) for t in table["terms"]], table["toxic"].to_numpy(np.float64))
 
 
 def toxicity(model: FactorizationMachine, text: str | Column = "text") -> Column:
@@ -177,7 +192,10 @@ def toxicity(model: FactorizationMachine, text: str | Column = "text") -> Column
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``docs`` without those that a model trained on their labels scores at ``limit`` or above."""
+    """``docs`` without those that a model trained on their labels scores at ``limit`` or above.
+
+    All documents stay if the labels do not show both classes.
+    """
     return docs.filter(toxicity(train(docs, labels)) < limit)
 
 
