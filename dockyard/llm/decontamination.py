@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockyard.llm.columns import unused_name
 from dockyard.sources.store import checkpoint_dir
 from dockyard.sources.tables import table_path
 
@@ -202,9 +203,7 @@ def without_passages(text: str | Column, spans: str | Column) -> Column:
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
                       window: int = WINDOW_WORDS, min_coverage: int = MIN_COVERAGE) -> DataFrame:
     """``docs`` without contaminated documents; the others are returned unchanged."""
-    mark = "_passages"
-    while mark in docs.columns:
-        mark += "_"
+    mark = unused_name(docs, "_passages")
     found = find_passages(docs, items, text_col, mark, window, min_coverage)
     return found.filter(~F.col(mark)["contaminated"]).drop(mark)
 

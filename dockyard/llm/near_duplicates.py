@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard.llm.bitslices import close_pairs, lowest_reachable
+from dockyard.llm.columns import unused_name
 from dockyard.llm.components import component_labels
 from dockyard.sources.store import checkpoint_dir
 from dockyard.sources.tables import table_path
@@ -151,9 +152,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     mark = fingerprint(text_col, shingle_words)
     prints = docs.select(F.col(id_col).alias("id"), mark.alias("print")).checkpoint()
     kept = fingerprint_groups(prints, max_distance).filter("leads")
-    key = "_kept_by"
-    while key in docs.columns:
-        key += "_"
+    key = unused_name(docs, "_kept_by")
 
     def keyed(value: str, ident: str) -> Column:
         return F.concat_ws(":", F.col(value), F.col(ident)).alias(key)

@@ -38,6 +38,8 @@ BUCKETS = 1 << 14
 EPOCHS = 20
 _WORDS_REMEMBERED = 200_000
 _RUNS = re.compile(r"(.)\1+")
+# Longer words, such as running text of scripts without spaces, are cut into pieces that count as words.
+_WORDS = re.compile(r"\S{1,64}")
 
 _known: dict[str, tuple[int, bool, bool, bool, bool]] = {}
 
@@ -48,7 +50,7 @@ def _traits(word: str) -> tuple[int, bool, bool, bool, bool]:
     if found is None:
         if len(_known) >= _WORDS_REMEMBERED:
             _known.clear()
-        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word[:64])
+        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word)
         letters = [c for c in word if c.isalpha()]
         found = _known[word] = (
             zlib.crc32(_RUNS.sub(r"\1+", shape).encode()) % (BUCKETS - 2),
@@ -59,7 +61,7 @@ def _traits(word: str) -> tuple[int, bool, bool, bool, bool]:
 
 def describe(text: str | None) -> tuple[list[int], list[int], list[float]]:
     """The labellers' votes on a text, and the buckets and weights of its features."""
-    words = (text or "").split()
+    words = _WORDS.findall(text or "")
     if not words:
         return [-1] * len(LABELLERS), [], []
     counts = Counter(words)
@@ -121,7 +123,11 @@ def _pattern(votes: list[int]) -> str:
 
 
 def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE, seed: int = 7) -> QualityModel:
-    """Weigh the labellers over all texts and fit the linear model on a bounded sample, chosen by a hash of the text."""
+    """Weigh the labellers over all texts and fit the linear model on at most ``sample`` texts, chosen by a hash.
+
+    NULL and empty texts teach nothing and are left out. Copies of a text are
+    one text, which weighs more by the logarithm of their number.
+    """
 
     def vote(texts: pd.Series) -> pd.Series:
         return pd.Series([_pattern(describe(t)[0]) for t in texts], dtype=object)
@@ -135,17 +141,22 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE, seed: i
     counts = np.array([r["count"] for r in table], float)
     model = QualityModel(dict(zip([r.pattern for r in table], trust(patterns, counts).tolist())))
     share = sample / max(1.0, counts.sum())
-    chosen = docs.select(text_col).filter(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key")).filter("text <> ''")
+    chosen = chosen.filter(F.pmod("key", F.lit(1_000_000)) < share * 1_000_000)
+    chosen = chosen.groupBy("key").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    chosen = chosen.orderBy("key").limit(sample)
     features = F.pandas_udf(features, "pattern string, buckets array<int>, weights array<double>")
-    rows = chosen.select(features(text_col).alias("f")).select("f.*").toPandas()
-    rows = rows.iloc[np.argsort([f"{p}{list(b)}" for p, b in zip(rows["pattern"], rows["buckets"])], kind="stable")]
-    rows = [(model.posterior[p], b, np.asarray(w)) for p, b, w in zip(rows["pattern"], rows["buckets"], rows["weights"]) if len(b)]
+    rows = chosen.select("key", "copies", features("text").alias("f")).select("key", "copies", "f.*").toPandas()
+    rows = rows.sort_values("key")
+    rows = [(model.posterior[p], b, np.asarray(w), 1 + np.log(n)) for p, b, w, n in zip(
+        rows["pattern"], rows["buckets"], rows["weights"], rows["copies"]) if len(b)]
     random, squares = np.random.default_rng(seed), np.full(BUCKETS, 1e-6)
     bias_square = 1e-6
     for _ in range(EPOCHS):
         for i in random.permutation(len(rows)):
-            target, buckets, weights = rows[i]
+            target, buckets, weights, worth = rows[i]
             error = 1 / (1 + np.exp(-np.clip(model.bias + model.weights[buckets] @ weights, -30, 30))) - target
+            error *= worth
             slope = error * weights
             squares[buckets] += slope**2
             model.weights[buckets] -= 0.3 * slope / np.sqrt(squares[buckets])

@@ -39,11 +39,13 @@ def shard_documents(docs: DataFrame, size: Column, places: dict[str, Column], sh
     a shard should have. A part of ``n`` shards is cut so that its lower side
     gets the share of ``n // 2`` of them, hence all shards come out near equal,
     up to about the size of one document. Repeated rows are kept and get slots of
-    their own. An empty table stays empty.
+    their own. An empty table stays empty. Columns named ``shard`` or ``slot`` are
+    replaced.
     """
     checkpoint_dir(docs.sparkSession)
     tie = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), size.cast("long").alias("size"), F.shiftrightunsigned(
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("doc"), size.cast("long").alias("size"), F.shiftrightunsigned(
         tie, 64 - TIE_BITS).alias("tie"), *[F.coalesce(p.cast("double"), F.lit(-1.0)).alias(f"p{i}") for i, p in enumerate(places.values())])
     rows = rows.checkpoint()
     dims = range(len(places))
