@@ -310,9 +310,15 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
 
 
 def replace_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
-    """The table with the rows of ``changed`` (same columns) replacing those with the same key."""
-    kept = table.join(changed.select(key), key, "left_anti")
-    return kept.unionByName(changed.select(*table.columns))
+    """The table with the rows of ``changed`` (same columns) replacing those with the same key.
+
+    One left join reads each side once. Keys of ``changed`` are unique and stand in the table.
+    """
+    row = F.struct(*[c for c in table.columns if c != key]).alias("_row")
+    joined = table.join(changed.select(key, row), key, "left")
+    return joined.select(*[
+        F.col(c) if c == key else F.when(F.col("_row").isNotNull(), F.col("_row")[c]).otherwise(F.col(c)).alias(c)
+        for c in table.columns])
 
 
 def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime
@@ -351,6 +357,32 @@ def _apply_delta(lines: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
     return out.select(*lines.columns)
 
 
+def recounted_labels(scan_log: DataFrame, classified: DataFrame) -> DataFrame:
+    """``scan_log`` with a flag ``cancelled`` on the live label rows of every shipment that a batch of counts names.
+
+    ``classified`` is the output of ``classify_scans``; rejected counts name no shipment.
+    """
+    named = classified.filter(F.col("outcome") != "rejected").select("reference", "waybill").distinct().withColumn(
+        "_named", F.lit(True))
+    return scan_log.join(named, ["reference", "waybill"], "left").select(
+        *scan_log.columns, (F.col("_named").isNotNull() & is_live("status")).alias("cancelled"))
+
+
+def cancelled_changes(flagged: DataFrame) -> DataFrame:
+    """Per line, the number of cancelled label rows and the quantities that they take off it (``_d_`` columns)."""
+    return flagged.filter("cancelled").groupBy(F.col("line_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("cancelled_rows"),
+        *[F.sum(F.coalesce(F.col(c), _zero())).alias(f"_d_{c}") for c in QUANTITIES])
+
+
+def after_cancelling(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """All lines, with the quantities of ``cancelled_changes`` taken off (NULL as 0) where there are any."""
+    return lines.join(changes.drop("cancelled_rows"), "id", "left").select(*[
+        F.when(F.col(f"_d_{c}").isNull(), F.col(c)).otherwise(
+            F.coalesce(F.col(c), _zero()) - F.col(f"_d_{c}")).cast(schemas.QTY).alias(c)
+        if c in QUANTITIES else F.col(c) for c in lines.columns])
+
+
 def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime
                   ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Restore cancelled label rows (column ``log_id``).

@@ -11,11 +11,6 @@ from dockyard.functions.cleansing import iso_timestamp
 from dockyard.functions.predicates import as_timestamp, hours_between, is_live, ntz
 from dockyard.functions.text import contains
 
-MOVEMENT_COLUMNS = [
-    "log_id", "user_id", "pn", "position", "standard_position", "reference", "created_at", "cont",
-    "status", "confirm", "updated_at", "synchronize",
-]
-
 
 def _default_if_empty(c: str, default: str):
     return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(default)).otherwise(F.col(c))

@@ -16,7 +16,7 @@ MOVEMENT_TS_SQL = ("coalesce(try_strptime(trim({0}), '%Y-%m-%d %H:%M:%S.%f'), "
 def movement_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the received placement events, defaults filled, and return the appended rows."""
     t = Tables(spark, base_dir)
-    return store.publish(normalize_movements(t.movements, cfg.RUN_TIME), "movements_appended")
+    return store.add_rows(normalize_movements(t.movements, cfg.RUN_TIME), "movements")
 
 
 MOVEMENT_INGEST_SQL = f"""

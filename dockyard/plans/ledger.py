@@ -3,6 +3,8 @@ open undeclared lines and quarantine rejected counts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,13 +90,13 @@ FROM scans WHERE line_id = 0
 """
 
 
-def _numbered_label_rows(t: Tables, allocated: DataFrame, new_lines: DataFrame) -> DataFrame:
+def numbered_label_rows(t: Tables, allocated: DataFrame, new_lines: DataFrame, now: dt.datetime) -> DataFrame:
     """Label rows with log ids after the current maximum, in (seq, part) order.
 
     The order key is about twice ``seq``, so its block width comes from the
     written allocation instead of another pass over the label rows.
     """
-    rows = ledger.scan_log_rows(allocated, new_lines, cfg.RUN_TIME)
+    rows = ledger.scan_log_rows(allocated, new_lines, now)
     ordered = rows.withColumn("_order", F.col("seq") * 2 + F.col("part") - 1)
     width = 2 * auto_block_width(allocated, "seq")
     return assign_consecutive_ids(ordered, "_order", max_id(t.scan_log), "id", block_width=width).drop("_order")
@@ -119,8 +121,8 @@ def label_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     allocated = publish_allocation(t)
     new_lines = store.publish(ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME),
                               "undeclared_lines")
-    rows = _numbered_label_rows(t, allocated, new_lines)
-    appended = store.publish(conform(rows, "scan_log", keep=["seq", "part"]), "scan_log_appended")
+    rows = numbered_label_rows(t, allocated, new_lines, cfg.RUN_TIME)
+    appended = store.add_rows(conform(rows, "scan_log", keep=["seq", "part"]), "scan_log", t.folders("scan_log"))
     return appended.select(*LABEL_ROW_COLUMNS)
 
 
@@ -137,13 +139,13 @@ def scan_posting_report(spark: SparkSession, base_dir: str) -> DataFrame:
     posted balances and the new lines all derive from one computation.
     """
     t = Tables(spark, base_dir)
-    with audit.stopwatch() as elapsed:
+    with audit.audited("scan_posting", cfg.RUN_TIME, spark, store.append) as elapsed:
         allocated = publish_allocation(t)
         new_lines = store.publish(
             ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), cfg.RUN_TIME), "undeclared_lines"
         )
-        rows = _numbered_label_rows(t, allocated, new_lines)
-        store.publish(conform(rows, "scan_log"), "scan_log_appended")
+        rows = numbered_label_rows(t, allocated, new_lines, cfg.RUN_TIME)
+        store.add_rows(conform(rows, "scan_log"), "scan_log", t.folders("scan_log"))
         posted = store.publish(ledger.post_scans(t.receipt_lines, allocated, cfg.RUN_TIME), "posted_lines")
         next_lines = ledger.replace_rows(t.receipt_lines, conform(posted, "receipt_lines")).unionByName(
             conform(new_lines, "receipt_lines"))

@@ -4,6 +4,11 @@ Parquet files are immutable, so an update never rewrites its input: the next
 state of a table is written to a fresh folder under the store root and read
 back, which also cuts the lineage of long chains of updates.
 
+The tables of the domain also have a name in Spark's catalog: a view
+``dockyard_<table>`` over the folders of the current state. It is moved once the
+new files are complete, so the next job finds either the old state or the new
+one. With a shared metastore that holds across applications.
+
 The root is the session setting ``dockyard.store.dir``; otherwise a ``store``
 folder under ``spark.checkpoint.dir`` (a shared folder on a cluster). Only a
 local-mode session with neither setting gets a private temporary folder.
@@ -16,6 +21,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockyard import schemas
+
 STORE_CONF = "dockyard.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,12 +61,71 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+# Tables whose current state has a name in the catalog.
+NAMED_TABLES = {*schemas.TABLES, "receipt_staging", "aaf_staging"}
+FOLDERS_PROPERTY = "dockyard.folders"
+# More added folders than this are merged into one.
+MAX_ADDED_FOLDERS = 20
+
+
+def view_name(name: str) -> str:
+    return f"dockyard_{name}"
+
+
+def current_folders(spark: SparkSession, name: str) -> list[str]:
+    """The folders that hold the current state of a named table; none if no job has written it yet."""
+    view = view_name(name)
+    if not spark.catalog.tableExists(view):
+        return []
+    return spark.sql(f"SHOW TBLPROPERTIES {view} ('{FOLDERS_PROPERTY}')").first()["value"].split("\n")
+
+
+def _point(df: DataFrame, name: str, folders: list[str]) -> None:
+    """Name the rows of ``folders`` as the current state, with the columns and types of ``df``."""
+    spark = df.sparkSession
+    parts = []
+    fields = [f for f in df.schema.fields if name not in schemas.TABLES or f.name in schemas.TABLES[name].names]
+    for folder in folders:
+        present = set(spark.read.parquet(folder).columns)
+        columns = [f"CAST({f'`{f.name}`' if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                   for f in fields]
+        parts.append(f"SELECT {', '.join(columns)} FROM parquet.`{folder}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {view_name(name)} TBLPROPERTIES ('{FOLDERS_PROPERTY}' = '"
+              + "\n".join(folders) + "') AS " + " UNION ALL ".join(parts))
+
+
 def publish(df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as the next state of table ``name`` and return it read back."""
+    """Write ``df`` as the next state of table ``name`` and return it read back.
+
+    A table of the domain is current under its catalog name from then on.
+    """
     spark = df.sparkSession
     path = new_location(spark, name)
     df.write.mode(mode).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    if name in NAMED_TABLES:
+        _point(written, name, [path])
+    return written
+
+
+def add_rows(df: DataFrame, name: str, onto: list[str] | None = None) -> DataFrame:
+    """Add ``df`` to the table ``name`` without rewriting it, and return the added rows read back.
+
+    ``onto`` names the folders of the state to add to (the current ones by
+    default). Folders that earlier additions left are merged when there are many.
+    """
+    spark = df.sparkSession
+    onto = current_folders(spark, name) if onto is None else onto
+    path = new_location(spark, name)
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    folders = [*onto, path]
+    if len(folders) > MAX_ADDED_FOLDERS + 1:
+        merged = new_location(spark, name)
+        spark.read.schema(df.schema).parquet(*folders[1:]).write.parquet(merged)
+        folders = [folders[0], merged]
+    _point(written, name, folders)
+    return written
 
 
 def append(df: DataFrame, name: str) -> str:

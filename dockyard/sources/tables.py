@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard import schemas
+from dockyard.sources import store
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -45,20 +46,31 @@ def read_table_jdbc(spark: SparkSession, name: str, url: str, table: str, proper
 
 
 class Tables:
-    """Lazy accessor for the tables of one base folder: ``Tables(spark, d).scans``."""
+    """Lazy accessor for the tables of one base folder: ``Tables(spark, d).scans``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``current`` a table that earlier jobs have changed is read as they left
+    it, the others from the folder.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, current: bool = False):
         self.spark = spark
         self.base_dir = base_dir
+        self.current = current
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            changed = self.current and store.current_folders(self.spark, name)
+            self._cache[name] = (conform(self.spark.table(store.view_name(name)), name) if changed
+                                 else read_table(self.spark, self.base_dir, name))
         return self._cache[name]
 
+    def folders(self, name: str) -> list[str]:
+        """The folders or files that hold the table as this accessor reads it."""
+        return (self.current and store.current_folders(self.spark, name)) or [table_path(self.base_dir, name)]
+
 
 def table_row_counts(spark: SparkSession, base_dir: str, names: list[str]) -> DataFrame:
     """One row per table with its full row count (deleted and repeated rows included).
