@@ -65,6 +65,11 @@ def hours_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000.0)
 
 
+def wall_micros(c: str | Column) -> Column:
+    """A zone-less timestamp as microseconds since 1970 on its own clock."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_(c))
+
+
 def as_timestamp(value: str | dt.datetime | dt.date) -> Column:
     """A literal bound. A date-only text means midnight of that day."""
     if isinstance(value, dt.datetime):

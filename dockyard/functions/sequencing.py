@@ -109,3 +109,34 @@ def max_id(df: DataFrame, id_col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+def exact_percentiles(rows: DataFrame, keys: list[str], value_col: str, fractions: dict[str, float]) -> DataFrame:
+    """Exact percentiles of a long column per ``keys``, interpolated linearly at rank ``p * (n - 1)`` from 0.
+
+    ``fractions`` maps result columns to ``p``. Returns ``keys``, ``n`` and the
+    results. Equal values are counted first; running counts over the distinct
+    values then tell which of them stands at a rank, so no group is ever sorted
+    or held in one task. NULL keys form groups; NULL values are left out.
+    """
+    # A running count joins on its keys, so NULL gets a marked value of its own.
+    marks = [F.struct(F.col(k).isNull().alias("none"), F.coalesce(F.col(k).cast("string"), F.lit("")).alias("text"))
+             for k in keys]
+    counted = rows.filter(F.col(value_col).isNotNull()).groupBy(*keys, F.col(value_col).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_count")).withColumn("_group", F.struct(*[m.alias(f"k{i}") for i, m in enumerate(marks)]))
+    upto = running_aggregates(counted, ["_group"], "_value", [("_count", "_upto", "sum", True)])
+    sizes = counted.groupBy("_group").agg(F.sum("_count").alias("n"))
+    ranked = upto.join(sizes, "_group")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_count") <= rank), F.col("_value")))
+
+    picks = []
+    for k, p in enumerate(fractions.values()):
+        exact = F.lit(float(p)) * (F.col("n") - 1)
+        picks += [at(F.floor(exact)).alias(f"_low{k}"), at(F.ceil(exact)).alias(f"_high{k}")]
+    found = ranked.groupBy(*keys, "n").agg(*picks)
+    out = []
+    for k, (name, p) in enumerate(fractions.items()):
+        exact = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"_low{k}"), F.col(f"_high{k}")
+        out.append((low + (exact - F.floor(exact)) * (high - low)).alias(name))
+    return found.select(*keys, "n", *out)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockyard.functions.cleansing import iso_timestamp
-from dockyard.functions.predicates import as_timestamp, hours_between, is_live, ntz
-from dockyard.functions.text import contains
+from dockyard.functions.predicates import as_timestamp, hours_between, is_live, ntz, wall_micros
+from dockyard.functions.sequencing import exact_percentiles, running_aggregates
+from dockyard.functions.text import blank_after_trim, contains
 
 
 def _default_if_empty(c: str, default: str):
@@ -145,3 +147,52 @@ def operator_hourly_load(scan_log: DataFrame, movements: DataFrame) -> DataFrame
         F.coalesce("label_rows", F.lit(0)).alias("label_rows"),
         F.coalesce("placements", F.lit(0)).alias("placements"),
     )
+
+
+def label_bin_history(movements: DataFrame, materialize: Callable[[DataFrame, str], DataFrame] = lambda df, _: df
+                      ) -> DataFrame:
+    """Where each label row's goods have lain: one row per stay in a bin.
+
+    Events without a readable time or a bin are left out; of several events of a
+    label at one time the greatest bin counts, so repeated and late events
+    change nothing. A stay begins where the bin differs from the event before.
+    The event before and the number of the stay come from running aggregates
+    that split a label with very many events over blocks of time.
+    ``materialize`` may write the steps that are read more than once.
+    """
+    read = movements.select("log_id", "position", iso_timestamp("created_at").alias("at")).filter(
+        F.col("at").isNotNull() & ~blank_after_trim("position"))
+    events = read.groupBy("log_id", "at").agg(F.max("position").alias("position")).withColumn("micros", wall_micros("at"))
+    events = materialize(events.withColumn("here", F.struct("micros", "position")), "bin_events")
+    moved = running_aggregates(events, ["log_id"], "micros", [("here", "before", "max", False)])
+    moved = moved.withColumn("starts", (~F.col("position").eqNullSafe(F.col("before.position"))).cast("int"))
+    moved = materialize(moved.drop("here", "before"), "bin_changes")
+    stays = running_aggregates(moved, ["log_id"], "micros", [("starts", "stay", "sum", True)])
+    stays = materialize(stays.groupBy("log_id", "stay", "position").agg(
+        F.min("at").alias("arrived_at"), F.count(F.lit(1)).alias("events")), "bin_stays")
+    following = stays.select("log_id", (F.col("stay") - 1).alias("stay"), F.col("arrived_at").alias("left_at"))
+    return stays.join(following, ["log_id", "stay"], "left").select(
+        "log_id", F.col("stay").cast("int").alias("stay"), "position", "arrived_at", "left_at", "events")
+
+
+def dock_to_stock_percentiles(lines: DataFrame, scan_log: DataFrame, movements: DataFrame) -> DataFrame:
+    """Median and 90th percentile hours from dock to stock, per input type and week of the shipment's first line.
+
+    Shipments count once every live label row has a placement event, with or
+    without a time; the last readable time ends the shipment. Surrounding spaces
+    of shipment keys are ignored.
+    """
+    shipment = [F.trim(c).alias(c) for c in ("reference", "waybill")]
+    first = lines.filter(is_live("status")).groupBy(*shipment).agg(F.min_by(
+        F.struct("created_at", "input_type"), F.struct("created_at", "id")).alias("first"))
+    placed = movements.groupBy(F.col("log_id").alias("id")).agg(
+        F.max(iso_timestamp("created_at")).alias("placed_at"), F.lit(True).alias("placed"))
+    labels = scan_log.filter(is_live("status")).select("id", *shipment).join(placed, "id", "left")
+    done = labels.groupBy("reference", "waybill").agg(
+        F.count_if(F.col("placed").isNull()).alias("waiting"), F.max("placed_at").alias("last")).filter("waiting = 0")
+    spans = first.join(done, ["reference", "waybill"]).select(
+        "first.input_type", F.to_date(F.date_trunc("week", F.to_date("first.created_at"))).alias("week"),
+        (wall_micros("last") - wall_micros("first.created_at")).alias("micros"))
+    found = exact_percentiles(spans, ["input_type", "week"], "micros", {"p50": 0.5, "p90": 0.9})
+    return found.select("input_type", "week", F.col("n").alias("shipments"), (F.col("p50") / 3.6e9).alias("p50_hours"),
+                        (F.col("p90") / 3.6e9).alias("p90_hours"))

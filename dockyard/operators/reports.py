@@ -32,6 +32,10 @@ PERIOD_FIELDS = {
 }
 
 
+# Document fields that the task board can be narrowed to, by exact value.
+DOCUMENT_FIELDS = ("grn1", "grn3", "process_date", "aaf", "rnc", "grn")
+
+
 def _period_bound(field: str, value):
     column = PERIOD_FIELDS[field]
     if column == "grn":
@@ -58,12 +62,14 @@ def task_board(
     urgent: bool = False,
     period: tuple[str, object, object] | None = None,
     columns: str = "full",
+    documents: dict[str, object] | None = None,
 ) -> DataFrame:
     """Live lines per (reference, waybill, operator_id).
 
     Optional filters apply to lines before grouping: exact key parts, the
     operator as a substring of ``operator_id``, urgent lines (criticality
-    starting with 'E') and an inclusive period ``(field, start, end)``.
+    starting with 'E'), an inclusive period ``(field, start, end)`` and the
+    exact value of document fields (``{"grn1": "2026-03-02"}``, see ``DOCUMENT_FIELDS``).
     ``columns='short'`` gives the compact board (count, first creation and
     start, last end, lowest criticality).
     """
@@ -77,6 +83,11 @@ def task_board(
         kept = kept.filter(true_or_false(F.col("criticality").startswith("E")))
     if period is not None:
         kept = filter_period(kept, *period)
+    for name, value in (documents or {}).items():
+        if name not in DOCUMENT_FIELDS:
+            raise ValueError(f"unknown document field {name!r}; expected one of {DOCUMENT_FIELDS}")
+        text = value.strip() if isinstance(value, str) else value
+        kept = kept.filter(F.col(name) == F.lit(text).cast(lines.schema[name].dataType))
     group = kept.groupBy("reference", "waybill", "operator_id")
     if columns == "short":
         return group.agg(
@@ -146,14 +157,18 @@ def order_follow_up(df: DataFrame, order: int = 0) -> DataFrame:
     return df.orderBy("posting_date", "user_id")
 
 
-def follow_up(lines: DataFrame, scan_log: DataFrame, start, end) -> DataFrame:
+def follow_up(lines: DataFrame, scan_log: DataFrame, start, end, finished: bool = False) -> DataFrame:
     """Shipments created in ``[start, end]`` followed through their label rows.
 
+    ``finished`` keeps lines with an end time only.
+
     Pairs are lines and label rows with the same line key (all statuses;
     repeated keys fan out). Each side is first reduced per line key and group
     attributes, so the join multiplies counts instead of materializing every
     pair; ``line_rows`` and ``log_rows`` are both the pair count.
     """
+    if finished:
+        lines = lines.filter(F.col("ended_at").isNotNull())
     line_groups = ["reference", "aaf", "grn1", "grn", "grn3", "process_lines", "rnc"]
     lines_part = (
         lines.filter(between("created_at", as_timestamp(start), as_timestamp(end)))
