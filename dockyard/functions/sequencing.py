@@ -1,49 +1,104 @@
 """Order-dependent helpers that stay parallel when one key is hot.
 
 A window partitioned by a key puts every row of that key in one task, so a key
-holding a third of the rows would serialize the job. Both helpers split the
-ordering column into fixed-width ranges ("blocks"): the heavy work runs per
-(key, block), and only one aggregate row per (key, block) is ever ordered
-across blocks.
+holding a third of the rows would serialize the job. The helpers split the
+ordering column into blocks of about equally many rows: the heavy work runs per
+(key, block), and only one aggregate row per (key, block) is ever ordered across
+blocks.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-# Average number of rows per ordering-column block. The block width is derived
-# from the data so that this holds whether the ordering column is a dense
-# counter or widely spaced values.
+# Rows that a block should hold.
 ROWS_PER_BLOCK = 1 << 16
+# Shares of the rows at which the ordering column is sampled; closer at both ends, where outliers lie.
+_TAILS = (0.0001, 0.001, 0.005)
+SAMPLED_SHARES = (*_TAILS, *(k / 64 for k in range(1, 64)), *(1 - p for p in reversed(_TAILS)))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Numbered ranges of an ordering column.
+
+    From each of the rising ``starts`` on, blocks are ``widths`` wide and counted from ``numbers``.
+    """
 
+    starts: tuple[int, ...]
+    widths: tuple[int, ...]
+    numbers: tuple[int, ...]
 
-def auto_block_width(rows: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
-    """Width of an ordering-column range holding ``rows_per_block`` rows on average (one aggregate)."""
-    n, lo, hi = rows.agg(F.count(F.lit(1)), F.min(order_col), F.max(order_col)).first()
-    if not n:
-        return 1
-    span = int(hi) - int(lo) + 1
-    return max(1, -(-span * rows_per_block // int(n)))
+    def scaled(self, factor: int) -> Blocks:
+        """The blocks of a column that is ``factor`` times as large."""
+        return Blocks(tuple(s * factor for s in self.starts), tuple(w * factor for w in self.widths), self.numbers)
 
+    def of(self, order_col: str) -> Column:
+        """Block number of a row, found by halving the list of starts."""
+        value = F.col(order_col)
 
-def _block(order_col: str, width: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+        def within(low: int, high: int) -> Column:
+            if high - low == 1:
+                return F.lit(self.numbers[low]) + F.floor((value - F.lit(self.starts[low])) / F.lit(self.widths[low]))
+            middle = (low + high) // 2
+            return F.when(value < F.lit(self.starts[middle]), within(low, middle)).otherwise(within(middle, high))
+
+        return within(0, len(self.starts)).cast("long")
+
+
+def equal_blocks(rows: DataFrame, order_col: str, rows_per_block: int | None = None) -> Blocks:
+    """Blocks that each hold about ``rows_per_block`` rows, from one aggregate.
+
+    The sampled boundaries follow the data, so neither gaps nor far outliers
+    fill one block with the rest. Only where more blocks are needed than
+    boundaries are sampled, the space between two of them is cut evenly.
+    """
+    target = rows_per_block or ROWS_PER_BLOCK
+    n, low, high, sampled = rows.agg(
+        F.count(F.lit(1)), F.min(order_col), F.max(order_col),
+        F.percentile_approx(order_col, list(SAMPLED_SHARES), 100_000)).first()
+    if not n or low is None:
+        return Blocks((0,), (1,), (0,))
+    starts, shares = [int(low)], [0.0]
+    for share, value in zip(SAMPLED_SHARES, sampled):
+        # A boundary is used once the block before it is about full, or where a sparse tail begins or ends.
+        tail = share < 1 / 64 or share > 63 / 64
+        enough = (share - shares[-1]) * n >= (target * 0.75 if not tail else target / 8)
+        if enough and int(value) + 1 > starts[-1]:
+            starts.append(int(value) + 1)
+            shares.append(share)
+    ends = [*starts[1:], int(high) + 1]
+    counts = [max(1, round((b - a) * n / target)) for a, b in zip(shares, [*shares[1:], 1.0])]
+    widths = [max(1, math.ceil((e - s) / c)) for s, e, c in zip(starts, ends, counts)]
+    numbers = [sum(counts[:k]) for k in range(len(counts))]
+    return Blocks(tuple(starts), tuple(widths), tuple(numbers))
+
+
+def _blocks(rows: DataFrame, order_col: str, blocks: Blocks | int | None) -> Column:
+    if blocks is None:
+        blocks = equal_blocks(rows, order_col)
+    elif isinstance(blocks, int):
+        blocks = Blocks((0,), (blocks,), (0,))
+    return blocks.of(order_col)
 
 
 def assign_consecutive_ids(
     rows: DataFrame, order_col: str, start: Column | int, id_col: str = "new_id",
-    block_width: int | None = None,
+    blocks: Blocks | int | None = None,
 ) -> DataFrame:
     """Give ``rows`` ids ``start + 1, start + 2, ...`` following ``order_col`` exactly.
 
     ``order_col`` must be unique. Rows are numbered within their block; each
     block's offset is the running count of the blocks before it, computed over
-    one row per block rather than over the data rows.
+    one row per block rather than over the data rows. ``blocks`` may name known
+    blocks, or the width of equally wide ones.
     """
-    width = block_width if block_width is not None else auto_block_width(rows, order_col)
-    blocked = rows.withColumn("_block", _block(order_col, width))
+    blocked = rows.withColumn("_block", _blocks(rows, order_col, blocks))
     counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_block",
@@ -63,7 +118,7 @@ def assign_consecutive_ids(
 
 def running_aggregates(
     rows: DataFrame, keys: list[str], order_col: str,
-    specs: list[tuple[str, str, str, bool]], block_width: int | None = None,
+    specs: list[tuple[str, str, str, bool]], blocks: Blocks | int | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order_col`` order.
 
@@ -73,8 +128,7 @@ def running_aggregates(
     The result column keeps the type of ``value_col``.
     """
     aggs = {"sum": F.sum, "max": F.max}
-    width = block_width if block_width is not None else auto_block_width(rows, order_col)
-    blocked = rows.withColumn("_block", _block(order_col, width))
+    blocked = rows.withColumn("_block", _blocks(rows, order_col, blocks))
     # One shuffle on (keys, block): the in-block windows, the per-block totals
     # and the join back all reuse that partitioning.
     in_block = Window.partitionBy(*keys, "_block").orderBy(order_col)

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.functions.sequencing import assign_consecutive_ids, auto_block_width, max_id
+from dockyard.functions.sequencing import assign_consecutive_ids, equal_blocks, max_id
 from dockyard.operators import audit, ledger
 from dockyard.plans import settings as cfg
 from dockyard.sources import store
@@ -93,13 +93,13 @@ FROM scans WHERE line_id = 0
 def numbered_label_rows(t: Tables, allocated: DataFrame, new_lines: DataFrame, now: dt.datetime) -> DataFrame:
     """Label rows with log ids after the current maximum, in (seq, part) order.
 
-    The order key is about twice ``seq``, so its block width comes from the
+    The order key is about twice ``seq``, so its blocks come from the
     written allocation instead of another pass over the label rows.
     """
     rows = ledger.scan_log_rows(allocated, new_lines, now)
     ordered = rows.withColumn("_order", F.col("seq") * 2 + F.col("part") - 1)
-    width = 2 * auto_block_width(allocated, "seq")
-    return assign_consecutive_ids(ordered, "_order", max_id(t.scan_log), "id", block_width=width).drop("_order")
+    blocks = equal_blocks(allocated, "seq").scaled(2)
+    return assign_consecutive_ids(ordered, "_order", max_id(t.scan_log), "id", blocks=blocks).drop("_order")
 
 
 LABEL_ROW_COLUMNS = [

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dockyard.functions.sequencing import assign_consecutive_ids, running_aggregates
+from dockyard.functions.sequencing import assign_consecutive_ids, equal_blocks, running_aggregates
 from dockyard.operators import catalog, inbound, ledger, reports
 from dockyard.plans import reports as report_jobs
 from dockyard.sources.tables import Tables
@@ -17,7 +17,7 @@ from tests.conftest import sf_dir
 def test_consecutive_ids_follow_order_across_blocks(spark):
     seqs = random.Random(5).sample(range(-50, 5000), 700)
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
-    got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 41, block_width=16).collect())
+    got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 41, blocks=16).collect())
     assert [i for _s, i in got] == list(range(42, 42 + len(seqs)))
 
 
@@ -25,7 +25,7 @@ def test_running_aggregates_match_python_on_a_hot_key(spark):
     rnd = random.Random(9)
     rows = [(rnd.choice([1, 1, 1, 2, 3]), seq, rnd.choice([None, 1, 2, 5])) for seq in rnd.sample(range(10000), 600)]
     df = spark.createDataFrame(rows, "k long, seq long, v long")
-    out = running_aggregates(df, ["k"], "seq", [("v", "s", "sum", False), ("v", "m", "max", True)], block_width=32)
+    out = running_aggregates(df, ["k"], "seq", [("v", "s", "sum", False), ("v", "m", "max", True)], blocks=32)
     got = {r["seq"]: (r["s"], r["m"]) for r in out.collect()}
     for k in (1, 2, 3):
         prior_sum, prior_max = None, None
@@ -114,13 +114,21 @@ def test_report_filters_reach_the_parquet_scan(spark):
     assert "ReadSchema: struct<id:bigint,reference:string,waybill:string,pn:string,position:string,qty" in plan
 
 
-def test_block_width_adapts_to_widely_spaced_values(spark):
-    from dockyard.functions.sequencing import auto_block_width
-    df = spark.createDataFrame([(i * 1_000_000_007,) for i in range(300)], "seq long")
-    width = auto_block_width(df, "seq", rows_per_block=32)
-    assert 5 <= (299 * 1_000_000_007) // width + 1 <= 12
-    got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 0).collect())
-    assert [i for _s, i in got] == list(range(1, 301))
+@pytest.mark.parametrize("values,target", [
+    ([i * 1_000_000_007 for i in range(300)], 32),
+    ([*range(20_000), 10**15], 4000),
+    ([-10**15, *range(0, 60_000, 3), 10**15], 100),
+    ([*range(5000), *range(10**12, 10**12 + 5000)], 1000),
+], ids=["widely spaced", "one outlier", "outliers and many blocks", "a gap"])
+def test_blocks_hold_about_equally_many_rows(spark, values, target):
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    blocks = equal_blocks(df, "seq", rows_per_block=target)
+    sizes = [r["count"] for r in df.groupBy(blocks.of("seq")).count().collect()]
+    assert max(sizes) <= 2 * target and len(sizes) <= 2 * len(values) / target + 10
+    numbered = [r.b for r in df.orderBy("seq").select(blocks.of("seq").alias("b")).collect()]
+    assert numbered == sorted(numbered)
+    got = sorted((r["seq"], r["new_id"]) for r in assign_consecutive_ids(df, "seq", 0, blocks=blocks).collect())
+    assert got == list(zip(sorted(values), range(1, len(values) + 1)))
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):

@@ -119,7 +119,7 @@ def test_matches_sequential_model_with_small_blocks(spark, monkeypatch):
 
 def _narrow(fn, width):
     def wrapped(*a, **kw):
-        kw["block_width"] = width
+        kw["blocks"] = width
         return fn(*a, **kw)
     return wrapped
 
