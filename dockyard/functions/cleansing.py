@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from dockyard import schemas
 from dockyard.functions.text import col_, strip_ws
 
-# Day-first report formats.
-REPORT_DATE = "dd/MM/yyyy"
-REPORT_TIMESTAMP = "dd/MM/yyyy HH:mm:ss"
 # Day-first input dates accept one or two digit day and month.
 INPUT_DAY_FIRST = "d/M/yyyy"
 # Masked empty date sent by the data-entry screens.
 EMPTY_DATE_MASK = "  /  /    "
 # Feed timestamps: 'yyyy-MM-dd HH:mm:ss', with an optional fraction of up to six digits.
-ISO_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 ISO_DATE = "yyyy-MM-dd"
 
 
@@ -47,8 +44,17 @@ def day_first_date(c: str | Column) -> Column:
 
 
 def iso_timestamp(c: str | Column) -> Column:
-    """Read 'yyyy-MM-dd HH:mm:ss[.ffffff]' text (surrounding whitespace stripped); other text gives NULL."""
-    return F.try_to_timestamp(strip_ws(col_(c)), F.lit(ISO_TIMESTAMP)).cast("timestamp_ntz")
+    """Read 'yyyy-MM-dd HH:mm:ss[.ffffff]' text (surrounding whitespace stripped); other text gives NULL.
+
+    No time zone applies, so hours that a zone's clocks skip are read as they stand.
+    """
+    text = strip_ws(col_(c).cast("string"))
+    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
+def _day_first(c: str) -> Column:
+    text = F.col(c).cast("string")
+    return F.concat_ws("/", F.substring(text, 9, 2), F.substring(text, 6, 2), F.substring(text, 1, 4))
 
 
 def iso_date(c: str | Column) -> Column:
@@ -63,9 +69,10 @@ def format_report_dates(df: DataFrame, dates: list[str], timestamps: list[str])
     """
     out = df
     for c in dates:
-        out = out.withColumn(c, F.date_format(F.col(c), REPORT_DATE))
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), _day_first(c)))
     for c in timestamps:
-        out = out.withColumn(c, F.date_format(F.col(c), REPORT_TIMESTAMP))
+        time = F.substring(F.col(c).cast("string"), 12, 8)
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.concat(_day_first(c), F.lit(" "), time)))
     return out
 
 

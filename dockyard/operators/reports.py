@@ -336,7 +336,7 @@ def qr_text(with_id: bool = False) -> Column:
         F.lit("classe: "), F.col("class_code"), F.lit("\n"),
         F.lit("Position: "), F.col("position"), F.lit("\n"),
         F.lit("ref: "), F.col("reference"), F.lit("\n"),
-        F.lit("Date: "), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"),
+        F.lit("Date: "), F.substring(F.col("created_at").cast("string"), 1, 19),
     ]
     return F.concat(*parts)
 

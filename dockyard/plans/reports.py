@@ -33,7 +33,7 @@ GROUP BY reference, waybill, operator_id
 def urgent_task_board_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Task board of urgent live lines created in the monthly period."""
     return reports.task_board(
-        Tables(spark, base_dir).receipt_lines, urgent=True,
+        Tables(spark, base_dir).within("receipt_lines", "created_at", cfg.MONTH_START, cfg.MONTH_END), urgent=True,
         period=("created", cfg.MONTH_START, cfg.MONTH_END), columns="short",
     )
 
@@ -50,7 +50,8 @@ GROUP BY reference, waybill, operator_id
 
 def productivity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label rows, distinct parts and pieces per user over the monthly period."""
-    return reports.productivity(Tables(spark, base_dir).scan_log, cfg.MONTH_START, cfg.MONTH_END).select(
+    log = Tables(spark, base_dir).within("scan_log", "created_at", cfg.MONTH_START, cfg.MONTH_END)
+    return reports.productivity(log, cfg.MONTH_START, cfg.MONTH_END).select(
         "user_id", "row_count", "distinct_parts", "pieces"
     )
 
@@ -68,7 +69,8 @@ GROUP BY user_id
 def hourly_productivity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Productivity per user and hour of the posting time, pooled over the monthly period."""
     return reports.productivity(
-        Tables(spark, base_dir).scan_log, cfg.MONTH_START, cfg.MONTH_END, by_hour=True
+        Tables(spark, base_dir).within("scan_log", "created_at", cfg.MONTH_START, cfg.MONTH_END),
+        cfg.MONTH_START, cfg.MONTH_END, by_hour=True
     ).select("user_id", "hour", "row_count", "distinct_parts", "pieces")
 
 
@@ -85,7 +87,8 @@ GROUP BY user_id, hour(updated_at)
 def follow_up_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipments created in the follow-up period, through their label rows."""
     t = Tables(spark, base_dir)
-    return reports.follow_up(t.receipt_lines, t.scan_log, cfg.FOLLOW_UP_START, cfg.FOLLOW_UP_END)
+    lines = t.within("receipt_lines", "created_at", cfg.FOLLOW_UP_START, cfg.FOLLOW_UP_END)
+    return reports.follow_up(lines, t.scan_log, cfg.FOLLOW_UP_START, cfg.FOLLOW_UP_END)
 
 
 FOLLOW_UP_SQL = """

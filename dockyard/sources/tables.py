@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockyard import schemas
+from dockyard.functions.predicates import as_timestamp, between
 from dockyard.sources import store
 
 
@@ -19,10 +20,35 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one domain table with its declared schema."""
+def day_column(column: str) -> str:
+    """Name of the partition column that holds the day of a time column."""
+    return f"{column}_day"
+
+
+def write_by_day(df: DataFrame, path: str, column: str) -> None:
+    """Write a table in one folder per day of a time column, for ``read_table`` to skip the days outside a period.
+
+    Rows are dealt by day and a hash, so a busy day is written by several tasks.
+    """
+    day = day_column(column)
+    dealt = df.withColumn(day, F.to_date(column)).repartition(day, F.pmod(F.xxhash64(*df.columns[:1]), F.lit(8)))
+    dealt.write.partitionBy(day).parquet(path)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, period: tuple[str, object, object] | None = None
+               ) -> DataFrame:
+    """Read one domain table with its declared schema.
+
+    ``period`` is a time column and its inclusive bounds; rows outside are left
+    out. Where the table is stored by day of that column, other days are not read.
+    """
     schema = schemas.TABLES[name]
     raw = spark.read.parquet(table_path(base_dir, name))
+    if period:
+        column, start, end = period[0], as_timestamp(period[1]), as_timestamp(period[2])
+        if day_column(column) in raw.columns:
+            raw = raw.filter(F.col(day_column(column)).between(F.to_date(start), F.to_date(end)))
+        raw = raw.filter(between(column, start, end))
     present = set(raw.columns)
     cols = [
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -67,6 +93,12 @@ class Tables:
                                  else read_table(self.spark, self.base_dir, name))
         return self._cache[name]
 
+    def within(self, name: str, column: str, start, end) -> DataFrame:
+        """The rows of a table whose time column lies in the period, bounds included."""
+        if self.current and store.current_folders(self.spark, name):
+            return getattr(self, name).filter(between(column, as_timestamp(start), as_timestamp(end)))
+        return read_table(self.spark, self.base_dir, name, (column, start, end))
+
     def folders(self, name: str) -> list[str]:
         """The folders or files that hold the table as this accessor reads it."""
         return (self.current and store.current_folders(self.spark, name)) or [table_path(self.base_dir, name)]

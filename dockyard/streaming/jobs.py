@@ -79,19 +79,34 @@ def latest_result(spark: SparkSession, result: str) -> DataFrame:
     return versions.filter(F.col("batch_id") == newest).drop("batch_id")
 
 
+# Every so many micro-batches the balances of all lines are written, otherwise those of changed lines only.
+FULL_BALANCES_EVERY = 50
+
+
 def _balance_path(state: str, batch_id: int) -> str:
     return f"{state.rstrip('/')}/batch_id={batch_id}"
 
 
+def _balances_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """Each line's latest balance from before a micro-batch, since the last full table."""
+    if not batch_id:
+        return spark.createDataFrame([], "id long, counted decimal(18,4)")
+    full = (batch_id - 1) // FULL_BALANCES_EVERY * FULL_BALANCES_EVERY
+    changes = spark.read.option("basePath", state).parquet(*[_balance_path(state, k) for k in range(full, batch_id)])
+    return changes.groupBy("id").agg(F.max_by("counted", "batch_id").alias("counted"))
+
+
 def scan_allocation_stream(spark: SparkSession, source: str, lines: DataFrame, sink: str, checkpoint: str,
                            files_per_batch: int | None = 1, state: str | None = None):
     """Allocate counts arriving in ``seq`` order against static receipt lines.
 
     Every micro-batch runs the batch allocation (``ledger.allocate_scans``),
     so a hot line is split over blocks of arrival order just as in a batch
-    job. Each line's counted balance is carried between micro-batches in a
-    versioned table: micro-batch ``n`` reads the balances written by ``n - 1``
-    and writes its own under ``state/batch_id=n``. Allocations go to
+    job. Each line's counted balance is carried between micro-batches as
+    changes: micro-batch ``n`` writes the lines it moved under
+    ``state/batch_id=n``, and a line's latest change is its balance. Now and then
+    all balances are written, so a batch reads a bounded number of folders.
+    Allocations go to
     ``sink/batch_id=n``. Both writes overwrite their folder, so a micro-batch
     replayed after a failure replaces its output instead of repeating it, and
     the query checkpoint decides which batches still have to run.
@@ -100,10 +115,7 @@ def scan_allocation_stream(spark: SparkSession, source: str, lines: DataFrame, s
     base_lines = lines.select("id", "reference", "waybill", "pn", "status", "qty", "revised_qty", "volume")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            prior = spark.read.parquet(_balance_path(state, batch_id - 1))
-        else:
-            prior = spark.createDataFrame([], "id long, counted decimal(18,4)")
+        prior = _balances_before(spark, state, batch_id)
         # Only the lines this micro-batch names take part; their balance is the
         # carried one when the stream has counted them before.
         named = batch.select(F.col("line_id").alias("id")).filter(F.col("id") != 0).distinct()
@@ -118,8 +130,9 @@ def scan_allocation_stream(spark: SparkSession, source: str, lines: DataFrame, s
         )
         touched = moved.join(opening.select("id", F.coalesce("revised_qty", F.lit(0)).alias("_open")), "id").select(
             "id", (F.col("_open") + F.col("_add")).cast(schemas.QTY).alias("counted"))
-        balances = prior.join(touched.select("id"), "id", "left_anti").unionByName(touched)
-        balances.write.mode("overwrite").parquet(_balance_path(state, batch_id))
+        if batch_id and batch_id % FULL_BALANCES_EVERY == 0:
+            touched = prior.join(touched.select("id"), "id", "left_anti").unionByName(touched)
+        touched.write.mode("overwrite").parquet(_balance_path(state, batch_id))
 
     writer = (_source(spark, schemas.SCANS, source, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(process))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockyard import schemas
 from dockyard.sources import store
-from dockyard.sources.tables import conform, read_table, table_row_counts
+from dockyard.sources.tables import conform, read_table, table_row_counts, write_by_day
 from tests.conftest import sf_dir
 
 
@@ -45,3 +45,18 @@ def test_publish_writes_a_fresh_folder_each_time(spark):
     first, second = store.publish(df, "numbers"), store.publish(df, "numbers")
     assert first.inputFiles() != second.inputFiles()
     assert sorted(r["id"] for r in second.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_period_reads_only_its_days(spark, tmp_path):
+    log = read_table(spark, sf_dir("sf0.001"), "scan_log")
+    write_by_day(log, str(tmp_path / "scan_log.parquet"), "created_at")
+    period = "created_at", "2026-03-02 10:00:00", "2026-03-20 12:00:00"
+    found = read_table(spark, str(tmp_path), "scan_log", period)
+    expected = log.filter("created_at BETWEEN '2026-03-02 10:00:00' AND '2026-03-20 12:00:00'")
+    assert found.columns == log.columns
+    assert sorted(r.id for r in found.collect()) == sorted(r.id for r in expected.collect()) != []
+    assert read_table(spark, sf_dir("sf0.001"), "scan_log", period).count() == expected.count()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    read = scan.metrics().get("numOutputRows").get().value()
+    days = log.filter("to_date(created_at) BETWEEN '2026-03-02' AND '2026-03-20'").count()
+    assert 0 < read <= days < log.count()

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockyard.operators import ledger, reports
@@ -32,7 +33,9 @@ def _scratch():
     return [os.path.join(root, n) for n in ("landing", "sink", "checkpoint")]
 
 
-def test_scan_allocation_stream_equals_batch_after_restart(spark):
+@pytest.mark.parametrize("full_every", [50, 2])
+def test_scan_allocation_stream_equals_batch_after_restart(spark, monkeypatch, full_every):
+    monkeypatch.setattr(jobs, "FULL_BALANCES_EVERY", full_every)
     scans = read_table(spark, sf_dir(BASE), "scans")
     lines = read_table(spark, sf_dir(BASE), "receipt_lines")
     landing, sink, checkpoint = _scratch()
