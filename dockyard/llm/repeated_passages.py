@@ -2,9 +2,11 @@
 
 Every string of ``WINDOW`` bytes has a hash. Comparing all of them would shuffle
 many times the corpus, so neighbouring strings that share the smallest hash of a
-short string inside them form a run, which depends on the text alone. Runs that
-are repeated whole are settled at once; only at the edges of repeated passages
-are the single strings compared.
+short string inside them, their seed, form a run, which depends on the text
+alone. Runs that are repeated whole are settled at once. Equal strings have equal
+seeds, so the bytes of the remaining runs are gathered by seed and compared there.
+Only for seeds with very many different runs, such as those of a notice that
+stands in much of the corpus, are the single strings shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockyard.llm.columns import unused_name
-from dockyard.sources.store import checkpoint_dir
+from dockyard.sources.store import checkpoint_dir, publish
 from dockyard.sources.tables import table_path
 
 WINDOW = 400
 _SEED = 64
 _ROWS_AT_ONCE = 50_000
+# Bytes of different runs that one task compares for a seed.
+MAX_SEED_BYTES = 1 << 20
 _MIX = [np.uint64(m) for m in np.random.default_rng(11).integers(1 << 62, 1 << 63, 16, dtype=np.int64) * 2 + 1]
 _BYTES = np.random.default_rng(12).integers(0, 1 << 63, 256, dtype=np.int64).astype(np.uint64)
 
@@ -33,24 +37,32 @@ def _join(a: np.ndarray, b: np.ndarray, level: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * _MIX[level + 1]
 
 
-def window_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def _doubled(data: np.ndarray) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 1, 2, 4 and so on up to 256 bytes; only the sizes that are used again are kept."""
+    sized, half, size = {}, _BYTES[data], 1
+    while size < 256:
+        if size in (16, _SEED, 128):
+            sized[size] = half
+        half = _join(half[:-size], half[size:], size.bit_length())
+        size *= 2
+    return sized | {256: half}
+
+
+def _whole(sized: dict[int, np.ndarray], count: int) -> np.ndarray:
+    return _join(_join(sized[256][:count], sized[128][256 : 256 + count], 10), sized[16][384 : 384 + count], 12)
+
+
+def window_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """For every string of ``WINDOW`` bytes its hash, and the smallest hash of a short string in it."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
     count = len(data) - WINDOW + 1
     if count <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    sized = {1: _BYTES[data]}
-    size = 1
-    while size < 256:
-        half = sized[size]
-        sized[2 * size] = _join(half[:-size], half[size:], size.bit_length())
-        size *= 2
-    whole = _join(_join(sized[256][:count], sized[128][256 : 256 + count], 10), sized[16][384 : 384 + count], 12)
+    sized = _doubled(np.frombuffer(data, np.uint8))
     least, size, wanted = sized[_SEED], 1, WINDOW - _SEED + 1
     while 2 * size <= wanted:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    return whole, np.minimum(least[:count], least[wanted - size : wanted - size + count])
+    return _whole(sized, count), np.minimum(least[:count], least[wanted - size : wanted - size + count])
 
 
 def _joined(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
@@ -67,7 +79,7 @@ def _joined(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
 
 
 def _runs_of(key: int, text: str) -> dict[str, np.ndarray]:
-    whole, seed = window_hashes(text)
+    whole, seed = window_hashes(text.encode())
     first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
     last = np.append(first[1:], len(seed)) - 1
     # The first and the last string of a run of normal length meet, so they tell all of it.
@@ -89,13 +101,58 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _strings_of(key: int, text: str, runs) -> dict[str, np.ndarray]:
     at = np.concatenate([np.arange(r["start"], r["end"] + 1) for r in runs])
-    return {"key": key, "at": at, "hash": window_hashes(text)[0].view(np.int64)[at]}
+    return {"key": key, "at": at, "hash": window_hashes(text.encode())[0].view(np.int64)[at]}
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return _joined(_strings_of(*row) for batch in batches for row in zip(batch["key"], batch["text"], batch["runs"]))
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes that the strings of each run cover."""
+    for batch in batches:
+        for key, text, runs in zip(batch["key"], batch["text"], batch["runs"]):
+            data = text.encode()
+            yield pd.DataFrame([(r["seed"], key, r["start"], data[r["start"] : r["end"] + WINDOW]) for r in runs],
+                               columns=["seed", "key", "start", "piece"])
+
+
+def _repeats(pieces: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+    """Spans ``(key, start, end)`` of the strings that occur more than once in the given pieces."""
+    sizes = np.array([len(p[3]) for p in pieces])
+    data = np.frombuffer(b"".join(p[3] for p in pieces), np.uint8)
+    hashes = _whole(_doubled(data), len(data) - WINDOW + 1)
+    begins = np.cumsum(sizes) - sizes
+    counts = sizes - WINDOW + 1
+    of = np.repeat(np.arange(len(pieces)), counts)
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    _, which, often = np.unique(hashes[begins[of] + inside], return_inverse=True, return_counts=True)
+    again = np.flatnonzero(often[which] > 1)
+    of, inside = of[again], inside[again]
+    # Strings that start at neighbouring bytes make one span.
+    new = np.append(True, (of[1:] != of[:-1]) | (inside[1:] != inside[:-1] + 1))[: len(of)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(of))[: len(first)] - 1
+    starts = np.array([p[2] for p in pieces])[of]
+    return pd.DataFrame({"key": np.array([p[1] for p in pieces], np.int64)[of[first]], "start": (starts + inside)[first],
+                         "end": (starts + inside)[last] + WINDOW})
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces come sorted by seed; those of one seed are compared together."""
+    held: list[tuple[int, int, int, bytes]] = []
+    size = 0
+    for batch in batches:
+        for row in zip(batch["seed"], batch["key"], batch["start"], batch["piece"]):
+            if size >= MAX_SEED_BYTES and row[0] != held[-1][0]:
+                yield _repeats(held)
+                held, size = [], 0
+            held.append(row)
+            size += len(row[3])
+    if held:
+        yield _repeats(held)
+
+
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own in zip(texts, spans):
@@ -125,17 +182,28 @@ def cut_repeated_passages(docs: DataFrame, text_col: str = "text", out_col: str
     key = unused_name(docs, "_text_key")
     docs = docs.withColumn(key, F.xxhash64(text))
     texts = docs.select(F.col(key).alias("key"), text.alias("text"))
-    runs = texts.mapInPandas(_runs, "key long, start int, end int, seed long, kind long, odd boolean").checkpoint()
+    runs = publish(texts.mapInPandas(_runs, "key long, start int, end int, seed long, kind long, odd boolean"), "passage_runs")
     kinds = runs.groupBy("seed", "kind", "odd").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "end")).alias("one"))
-    kinds = kinds.checkpoint()
-    # Strings are compared one by one where a run differs from others of its seed, or may repeat a string itself.
-    open_seeds = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("kinds"), F.max("odd").alias("any_odd"))
-    single = kinds.join(open_seeds.filter("kinds > 1 OR any_odd").select("seed"), "seed").groupBy("one.key").agg(
-        F.collect_list(F.struct("one.start", "one.end")).alias("runs"))
-    strings = texts.join(single, "key").select("key", "text", "runs")
-    strings = strings.mapInPandas(_strings, "key long, at int, hash long")
-    found = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("n > 1").select(
+    kinds = publish(kinds, "passage_run_kinds")
+    # Runs are compared where one differs from others of its seed, or may repeat a string itself.
+    seeds = kinds.groupBy("seed").agg(
+        F.count(F.lit(1)).alias("kinds"), F.max("odd").alias("any_odd"),
+        (F.sum(F.col("one.end") - F.col("one.start") + WINDOW) > MAX_SEED_BYTES).alias("crowded"))
+    differing = kinds.join(seeds.filter("kinds > 1 OR any_odd").select("seed", "crowded"), "seed")
+
+    # Copies of a text add nothing here: all their runs are repeated whole.
+    distinct = texts.dropDuplicates(["key"])
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        single = chosen.groupBy("one.key").agg(F.collect_list(F.struct("one.start", "one.end", "seed")).alias("runs"))
+        return distinct.join(single, "key").select("key", "text", "runs")
+
+    pieces = with_text(differing.filter("NOT crowded")).mapInPandas(_pieces, "seed long, key long, start int, piece binary")
+    near = pieces.repartition("seed").sortWithinPartitions("seed").mapInPandas(_compare, "key long, start int, end int")
+    strings = with_text(differing.filter("crowded")).mapInPandas(_strings, "key long, at int, hash long")
+    repeated = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("n > 1").select(
         "key", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
+    found = near.unionByName(repeated)
     whole = runs.join(kinds.filter("n > 1").select("seed", "kind", "odd"), ["seed", "kind", "odd"]).select(
         "key", "start", (F.col("end") + WINDOW).alias("end"))
     spans = found.unionByName(whole).distinct().groupBy(F.col("key").alias(key)).agg(

@@ -3,10 +3,15 @@
 import random
 from collections import Counter
 
+import pytest
+
+from dockyard.llm import repeated_passages
 from dockyard.llm.repeated_passages import WINDOW, cut_repeated_passages
 
 
-def test_matches_counted_strings(spark):
+@pytest.mark.parametrize("seed_bytes", [1 << 20, 3000, 0], ids=["by seed", "both ways", "string by string"])
+def test_matches_counted_strings(spark, monkeypatch, seed_bytes):
+    monkeypatch.setattr(repeated_passages, "MAX_SEED_BYTES", seed_bytes)
     rng = random.Random(6)
 
     def text(n):
