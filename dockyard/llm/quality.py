@@ -39,7 +39,8 @@ EPOCHS = 20
 _WORDS_REMEMBERED = 200_000
 _RUNS = re.compile(r"(.)\1+")
 # Longer words, such as running text of scripts without spaces, are cut into pieces that count as words.
-_WORDS = re.compile(r"\S{1,64}")
+MAX_WORD = 64
+_PIECES = re.compile(rf"\S{{1,{MAX_WORD}}}")
 
 _known: dict[str, tuple[int, bool, bool, bool, bool]] = {}
 
@@ -61,9 +62,11 @@ def _traits(word: str) -> tuple[int, bool, bool, bool, bool]:
 
 def describe(text: str | None) -> tuple[list[int], list[int], list[float]]:
     """The labellers' votes on a text, and the buckets and weights of its features."""
-    words = _WORDS.findall(text or "")
+    words = (text or "").split()
     if not words:
         return [-1] * len(LABELLERS), [], []
+    if len(max(words, key=len)) > MAX_WORD:
+        words = _PIECES.findall(text)
     counts = Counter(words)
     n, symbols, capitals, bars, function = len(words), 0, 0, 0, 0
     shapes: Counter[int] = Counter()
