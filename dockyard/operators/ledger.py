@@ -28,12 +28,14 @@ default (``excess='cumulative'``); ``excess='incremental'`` books ``q``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockyard import schemas
-from dockyard.functions.predicates import is_live, ntz, true_or_false
+from dockyard.functions.predicates import is_live, not_deleted, ntz, true_or_false
 from dockyard.functions.sequencing import assign_consecutive_ids, running_aggregates
 from dockyard.functions.text import strip_ws
 
@@ -416,3 +418,32 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
           if c == "updated_at" else F.col(c) for c in scan_log.columns]
     )
     return replace_rows(lines, changed), next_log, changed, results
+
+
+def rebuild_balances(lines: DataFrame, scan_log: DataFrame) -> DataFrame:
+    """The five quantities of every line that is not deleted, recounted from its live labels in order of their ids.
+
+    Each label acts as one accepted count from an empty line, so the split
+    between standard and excess no longer remembers cancelled labels. Lines
+    without labels get zeros. ``changed`` tells whether a stored value differs.
+    """
+    kept = lines.filter(not_deleted("status")).select(
+        F.col("id").alias("line_id"), F.coalesce(F.col("qty"), _zero()).alias("_p"))
+    counts = scan_log.filter(is_live("status")).select(
+        "line_id", F.col("id").alias("seq"), F.coalesce(F.col("revised_qty"), _zero()).alias("qty"),
+        (F.col("label_type") == "A").alias("damaged"), F.lit(0).alias("volume"), _zero().alias("_b0"), F.lit(0).alias("_v0"),
+        F.lit("allocated").alias("outcome")).join(kept, "line_id")
+    shares = allocate_classified(counts).groupBy(F.col("line_id").alias("id")).agg(
+        F.sum("qty").alias("_revised_qty"), *[F.sum(c).alias(f"_{c}") for c in QUANTITIES[1:4]],
+        F.sum(F.when(F.col("damaged"), F.col("qty"))).alias("_damaged_qty"))
+    stored = lines.filter(not_deleted("status")).select("id", *QUANTITIES).join(shares, "id", "left")
+    differs = [F.coalesce(F.col(c), _zero()) != _q(F.coalesce(F.col(f"_{c}"), _zero())) for c in QUANTITIES]
+    return stored.select("id", *[_q(F.coalesce(F.col(f"_{c}"), _zero())).alias(c) for c in QUANTITIES],
+                         reduce(or_, differs).alias("changed"))
+
+
+def with_balances(lines: DataFrame, balances: DataFrame) -> DataFrame:
+    """``lines`` with the quantities of ``balances`` where it has the line."""
+    new = balances.select("id", F.struct(*QUANTITIES).alias("_new"))
+    return lines.join(new, "id", "left").select(*[
+        F.coalesce(F.col("_new")[c], F.col(c)).alias(c) if c in QUANTITIES else F.col(c) for c in lines.columns])

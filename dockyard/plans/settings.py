@@ -13,6 +13,9 @@ import datetime as dt
 RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
 RUN_DAY = RUN_TIME.date()
 
+# Shipments finished before this time go to the archive.
+ARCHIVE_BEFORE = dt.datetime(2026, 4, 1)
+
 # Monthly report period: March 2026, the end bound being midnight of 1 April.
 MONTH_START = "2026-03-01 00:00:00"
 MONTH_END = "2026-04-01 00:00:00"

@@ -14,7 +14,7 @@ from dockyard.sources.tables import Tables, conform
 
 _LIVE = "status IS NOT NULL AND status <> 'E'"
 # The time of a placement event, or NULL where the text does not read as one.
-_EVENT_TIME = ("coalesce(try_strptime(trim(created_at), '%Y-%m-%d %H:%M:%S.%f'), "
+EVENT_TIME = ("coalesce(try_strptime(trim(created_at), '%Y-%m-%d %H:%M:%S.%f'), "
                "try_strptime(trim(created_at), '%Y-%m-%d %H:%M:%S'))")
 
 
@@ -56,8 +56,8 @@ def label_bin_history_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LABEL_BIN_HISTORY_SQL = f"""
-WITH e AS (SELECT log_id, {_EVENT_TIME} AS moment, max(position) AS position FROM movements
-           WHERE {_EVENT_TIME} IS NOT NULL AND trim(coalesce(position, '')) <> '' GROUP BY ALL),
+WITH e AS (SELECT log_id, {EVENT_TIME} AS moment, max(position) AS position FROM movements
+           WHERE {EVENT_TIME} IS NOT NULL AND trim(coalesce(position, '')) <> '' GROUP BY ALL),
 m AS (SELECT *, lag(position) OVER (PARTITION BY log_id ORDER BY moment) IS DISTINCT FROM position AS starts FROM e),
 s AS (SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY log_id ORDER BY moment) AS INT) AS stay FROM m),
 g AS (SELECT log_id, stay, any_value(position) AS position, min(moment) AS arrived_at, count(*) AS events FROM s GROUP BY ALL)
@@ -75,7 +75,7 @@ DOCK_TO_STOCK_PERCENTILES_SQL = f"""
 WITH f AS (SELECT trim(reference) AS reference, trim(waybill) AS waybill,
              min(struct_pack(c := created_at, i := id, t := input_type)) AS first
            FROM receipt_lines WHERE {_LIVE} GROUP BY ALL),
-p AS (SELECT log_id AS id, max({_EVENT_TIME}) AS placed_at FROM movements GROUP BY log_id),
+p AS (SELECT log_id AS id, max({EVENT_TIME}) AS placed_at FROM movements GROUP BY log_id),
 d AS (SELECT trim(reference) AS reference, trim(waybill) AS waybill, max(p.placed_at) AS last
       FROM scan_log g LEFT JOIN p ON p.id = g.id WHERE {_LIVE} GROUP BY ALL
       HAVING count(*) = count(p.id) AND max(p.placed_at) IS NOT NULL),

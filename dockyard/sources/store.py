@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,21 +109,26 @@ def publish(df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
     return written
 
 
-def add_rows(df: DataFrame, name: str, onto: list[str] | None = None) -> DataFrame:
+def add_rows(df: DataFrame, name: str, onto: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``df`` to the table ``name`` without rewriting it, and return the added rows read back.
 
     ``onto`` names the folders of the state to add to (the current ones by
     default). Folders that earlier additions left are merged when there are many.
+    ``by`` names columns whose every value gets a folder of its own to be read by;
+    without rows there are no such folders and the table stays as it is.
     """
     spark = df.sparkSession
     onto = current_folders(spark, name) if onto is None else onto
     path = new_location(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     written = spark.read.schema(df.schema).parquet(path)
+    if by and written.isEmpty():
+        return written
     folders = [*onto, path]
     if len(folders) > MAX_ADDED_FOLDERS + 1:
         merged = new_location(spark, name)
-        spark.read.schema(df.schema).parquet(*folders[1:]).write.parquet(merged)
+        parts = [spark.read.schema(df.schema).parquet(folder) for folder in folders[1:]]
+        reduce(DataFrame.unionByName, parts).write.partitionBy(*by).parquet(merged)
         folders = [folders[0], merged]
     _point(written, name, folders)
     return written
