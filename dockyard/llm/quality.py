@@ -37,27 +37,43 @@ SAMPLE = 8000
 BUCKETS = 1 << 14
 EPOCHS = 20
 _WORDS_REMEMBERED = 200_000
+_SYMBOLS = frozenset("#$%&*@^~<>{}=\\_")
 _RUNS = re.compile(r"(.)\1+")
 # Longer words, such as running text of scripts without spaces, are cut into pieces that count as words.
 MAX_WORD = 64
 _PIECES = re.compile(rf"\S{{1,{MAX_WORD}}}")
 
-_known: dict[str, tuple[int, bool, bool, bool, bool]] = {}
+
+class _Shapes(dict):
+    """Stand-ins of characters by code point: X and x for capitals and other letters, 9 for digits, else themselves."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        found = self[code] = "X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c
+        return found
+
+
+_shapes = _Shapes()
 
 
 def _traits(word: str) -> tuple[int, bool, bool, bool, bool]:
     """Bucket of the word's shape, and whether it holds symbols, is in capitals, is a table bar, is a function word."""
-    found = _known.get(word)
-    if found is None:
-        if len(_known) >= _WORDS_REMEMBERED:
-            _known.clear()
-        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word)
-        letters = [c for c in word if c.isalpha()]
-        found = _known[word] = (
-            zlib.crc32(_RUNS.sub(r"\1+", shape).encode()) % (BUCKETS - 2),
-            any(c in "#$%&*@^~<>{}=\\_" for c in word), len(letters) > 1 and all(c.isupper() for c in letters),
-            word == "|", word.strip(".,;:!?").lower() in FUNCTION_WORDS)
-    return found
+    shape = word.translate(_shapes)
+    return (zlib.crc32(_RUNS.sub(r"\1+", shape).encode()) % (BUCKETS - 2), not _SYMBOLS.isdisjoint(word),
+            "x" not in shape and shape.count("X") > 1, word == "|", word.strip(".,;:!?").lower() in FUNCTION_WORDS)
+
+
+class _Remembered(dict):
+    """Traits by word, worked out when a word is first met and forgotten once there are too many."""
+
+    def __missing__(self, word: str) -> tuple[int, bool, bool, bool, bool]:
+        if len(self) >= _WORDS_REMEMBERED:
+            self.clear()
+        found = self[word] = _traits(word)
+        return found
+
+
+_known = _Remembered()
 
 
 def describe(text: str | None) -> tuple[list[int], list[int], list[float]]:
@@ -67,11 +83,10 @@ def describe(text: str | None) -> tuple[list[int], list[int], list[float]]:
         return [-1] * len(LABELLERS), [], []
     if len(max(words, key=len)) > MAX_WORD:
         words = _PIECES.findall(text)
-    counts = Counter(words)
     n, symbols, capitals, bars, function = len(words), 0, 0, 0, 0
     shapes: Counter[int] = Counter()
-    for word, count in counts.items():
-        shape, a, b, c, d = _traits(word)
+    # Words share few traits, so those are counted instead of looked at word by word.
+    for (shape, a, b, c, d), count in Counter(map(_known.__getitem__, words)).items():
         shapes[shape] += count
         symbols += a * count
         capitals += b * count
@@ -86,7 +101,7 @@ def describe(text: str | None) -> tuple[list[int], list[int], list[float]]:
         return [-1] * len(LABELLERS), buckets, weights
     votes = [int(repeats < 0.05 * n), int(symbols < 0.05 * n), int(capitals < 0.1 * n), int(bars < 0.02 * n),
              -1 if n < 25 else int(function > 0.05 * n),
-             -1 if n < 50 else int(max(counts.values()) < 0.2 * n)]
+             -1 if n < 50 else int(max(Counter(words).values()) < 0.2 * n)]
     return votes, buckets, weights
 
 
