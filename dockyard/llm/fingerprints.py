@@ -63,30 +63,42 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 
 
 def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3, tables: int | None = None) -> DataFrame:
-    """All pairs ``(query, print, distance)`` of fingerprints that differ in at most ``radius`` bits.
-
-    Both inputs have one long column ``print``; repeated and NULL values count
-    once and not at all. The bits are cut into ``tables`` blocks, more than the
-    radius. In each of the permuted tables ``radius`` blocks move to the back and
-    the others in front are the key, so two close fingerprints share a key in
-    some table. By default there is one block more than the radius, hence
-    ``radius + 1`` tables; more blocks give longer keys and more tables. A hot
-    key is split by Spark's handling of skewed joins. The number of pairs is that
-    of the answer, so ask for a stated set of queries, not for all of a corpus
-    with large groups of near copies.
+    """All pairs ``(query, print, distance, copies)`` of fingerprints that differ in at most ``radius`` bits.
+
+    Both inputs have one long column ``print``; NULL values are left out and
+    repeated ones stand in one pair, with their number in ``prints`` as
+    ``copies``. The bits are cut into ``tables`` blocks, more than the radius. In
+    each of the permuted tables ``radius`` blocks move to the back and the others
+    in front are the key, so two close fingerprints share a key in some table;
+    the pair counts in the first of them. By default there is one block more than
+    the radius, hence ``radius + 1`` tables; more blocks give longer keys, which
+    fewer strangers share, and more tables. A hot key is split by Spark's handling
+    of skewed joins. The number of pairs is that of the answer, so ask for a
+    stated set of queries, not for all of a corpus with large groups of near copies.
     """
     blocks = max(tables or radius + 1, radius + 1)
     edges = [round(64 * k / blocks) for k in range(blocks + 1)]
+    masks = []
+    for front in combinations(range(blocks), blocks - radius):
+        mask = sum((1 << edges[k + 1]) - (1 << edges[k]) for k in front)
+        masks.append(F.lit(mask - (1 << 64 if mask >> 63 else 0)).cast("long"))
 
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        keys = []
-        for number, front in enumerate(combinations(range(blocks), blocks - radius)):
-            mask = sum((1 << edges[k + 1]) - (1 << edges[k]) for k in front)
-            kept = F.col("print").bitwiseAND(F.lit(mask - (1 << 64 if mask >> 63 else 0)))
-            keys.append(F.struct(F.lit(number).alias("table"), kept.alias("key")))
-        df = df.filter("print IS NOT NULL").select("print").distinct()
-        return df.select(F.col("print").alias(name), F.explode(F.array(*keys)).alias("at")).select(name, "at.*")
-
-    pairs = keyed(queries, "query").join(keyed(prints, "print"), ["table", "key"])
-    return pairs.select("query", "print", distance("query", "print").alias("distance")).filter(
-        F.col("distance") <= radius).distinct()
+    def keyed(df: DataFrame, name: str, copies: str) -> DataFrame:
+        keys = F.array(*[F.struct(F.lit(n).alias("table"), F.col("print").bitwiseAND(m).alias("key")) for n, m in enumerate(masks)])
+        df = df.filter("print IS NOT NULL").groupBy("print").agg(F.count(F.lit(1)).alias(copies))
+        return df.select(F.col("print").alias(name), copies, F.explode(keys).alias("at")).select(name, copies, "at.*")
+
+    pairs = keyed(queries, "query", "asked").join(keyed(prints, "print", "copies"), ["table", "key"])
+    differing = F.col("query").bitwiseXOR(F.col("print"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(m) == 0, F.lit(n)) for n, m in enumerate(masks)])
+    return pairs.filter((F.bit_count(differing) <= radius) & (first == F.col("table"))).select(
+        "query", "print", F.bit_count(differing).alias("distance"), "copies")
+
+
+def count_close(queries: DataFrame, prints: DataFrame, radius: int = 3, tables: int | None = None) -> DataFrame:
+    """How many rows of ``prints`` lie within ``radius`` bits of each distinct ``print`` of ``queries``, as ``n_close``.
+
+    The pairs are those of ``close_fingerprints``; a fingerprint without any is left out.
+    """
+    return close_fingerprints(queries, prints, radius, tables).groupBy(F.col("query").alias("print")).agg(
+        F.sum("copies").alias("n_close"))

@@ -8,11 +8,12 @@ import re
 
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from dockyard.llm import quality, toxicity
 from dockyard.llm.chat_examples import chat_examples, read_back
-from dockyard.llm.fingerprints import close_fingerprints, fingerprints, likeness, text_key
+from dockyard.llm.fingerprints import close_fingerprints, count_close, fingerprints, likeness, text_key
 from dockyard.llm.personal_data import FEATURE_SIZES, KINDS, find_personal_data, redact, with_candidates
 from dockyard.llm.piece_tokens import PieceTokenizer, default_model, encode_and_decode
 from dockyard.llm.shards import shard_documents, text_place
@@ -141,8 +142,31 @@ def test_close_fingerprints_match_all_pairs(spark, tables):
     found = close_fingerprints(table.limit(20), table, 3, tables).collect()
     mask = (1 << 64) - 1
     queries = {r["print"] for r in table.limit(20).collect()}
-    expected = {(a, b, ((a ^ b) & mask).bit_count()) for a in queries for b in signed if ((a ^ b) & mask).bit_count() <= 3}
+    expected = {(a, b, ((a ^ b) & mask).bit_count(), 1 + (b == signed[0]))
+                for a in queries for b in signed if ((a ^ b) & mask).bit_count() <= 3}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    counts = {q: sum(n for a, _, _, n in expected if a == q) for q in queries}
+    assert {r["print"]: r.n_close for r in count_close(table.limit(20), table, 3, tables).collect()} == counts
+    nothing = table.limit(0)
+    assert count_close(nothing, table).collect() == count_close(table, nothing).collect() == []
+
+
+def _voted(text):
+    """The fingerprint of a text from its words' votes, one word at a time."""
+    votes = [0] * 64
+    for word in re.split(r"\s+", (text or "").lower()):
+        weight, value = min(len(word), 32) ** 2, xxhash.xxh64_intdigest(word.encode(), 42)
+        votes = [v + (weight if value >> k & 1 else -weight) for k, v in enumerate(votes)]
+    value = sum(1 << k for k, v in enumerate(votes) if v > 0)
+    return value - (1 << 64 if value >> 63 else 0)
+
+
+def test_fingerprints_match_single_votes(spark):
+    texts = ["One two  two\nthree", "", None, " ", "w" * 50 + " a a", "\u00c4rger \u6587 \u00e4rger", *[
+        " ".join(_mixed(["ab", "cde", "fghij"], 40, 5, seed=k)) for k in range(5)]]
+    docs = spark.createDataFrame([(t,) for t in texts * 2], "text string")
+    found = docs.select("text", text_key("text").alias("text_key")).distinct().join(fingerprints(docs), "text_key").collect()
+    assert {r.text: r["print"] for r in found} == {t: _voted(t) for t in texts}
 
 
 @pytest.mark.parametrize("shards", [1, 3, 5])
