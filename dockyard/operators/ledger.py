@@ -38,9 +38,17 @@ from dockyard import schemas
 from dockyard.functions.predicates import is_live, not_deleted, ntz, true_or_false
 from dockyard.functions.sequencing import assign_consecutive_ids, running_aggregates
 from dockyard.functions.text import strip_ws
+from dockyard.operators.inbound import Materialize, as_is
 
 LINE_KEY = ["reference", "waybill", "pn"]
 QUANTITIES = ["revised_qty", "standard_qty", "excess_qty", "undeclared_qty", "damaged_qty"]
+# Columns of a posted line.
+POSTED_LINE = [
+    "id", "reference", "waybill", "pn", "description", "position", "class_code", "qty", "revised_qty", "standard_qty",
+    "excess_qty", "undeclared_qty", "damaged_qty", "volume", "operator_id", "process_lines", "criticality",
+    "print_flag", "label_type", "grn", "grn1", "grn3", "aaf", "rnc", "process_date", "created_at", "started_at",
+    "ended_at", "user_ids", "input_type", "aaf_updated_at", "status", "updated_at",
+]
 
 
 def _zero() -> Column:
@@ -113,9 +121,11 @@ def allocate_scans(scans: DataFrame, lines: DataFrame, excess: str = "cumulative
     return allocate_classified(classify_scans(scans, lines), excess)
 
 
-def allocate_classified(tagged: DataFrame, excess: str = "cumulative") -> DataFrame:
+def allocate_classified(tagged: DataFrame, excess: str = "cumulative", lowered: DataFrame | None = None) -> DataFrame:
     """``allocate_scans`` over the output of ``classify_scans``.
 
+    ``lowered`` (``line_id``, ``_less``) takes quantities off the opening balances of its lines.
+
     The classified scans are read twice (rows and per-block totals); a job
     that publishes them first reads a written table twice instead of
     repeating the join with the line table.
@@ -127,11 +137,12 @@ def allocate_classified(tagged: DataFrame, excess: str = "cumulative") -> DataFr
         "_acc_vol", F.when(accepted, F.col("volume")))
     running = running_aggregates(
         counted, ["line_id"], "seq",
-        [("_acc_qty", "_earlier", "sum", False), ("_acc_vol", "_vol", "max", True)],
+        [("_acc_qty", "_earlier", "sum", False), ("_acc_vol", "_vol", "max", True)], per_key=lowered,
     )
+    opening = F.col("_b0") if lowered is None else F.col("_b0") - F.coalesce(F.col("_less"), _zero())
     is_new = F.col("outcome") == "new_line"
     q, p = F.col("qty"), F.col("_p")
-    b = (F.col("_b0") + F.coalesce(F.col("_earlier"), _zero())).cast(schemas.QTY)
+    b = (opening + F.coalesce(F.col("_earlier"), _zero())).cast(schemas.QTY)
     d = b + q - p
     undeclared_case, standard_case, full_case = p <= 0, d <= 0, d >= q
     full_excess = d if excess == "cumulative" else q
@@ -201,9 +212,11 @@ def scan_log_rows(allocated: DataFrame, new_lines: DataFrame, now: dt.datetime)
     damage. New-line scans point at the lines ``undeclared_lines`` opened.
     """
     now_col = ntz(now)
-    posted = allocated.filter(F.col("outcome") != "rejected").join(
-        new_lines.select("seq", F.col("id").alias("_new_id")), "seq", "left"
-    )
+    # Only counts that opened a line look for its id; all others stay where they are.
+    opened = allocated.filter(F.col("outcome") == "new_line").join(
+        new_lines.select("seq", F.col("id").alias("_new_id")), "seq", "left")
+    posted = allocated.filter(F.col("outcome") == "allocated").withColumn(
+        "_new_id", F.lit(None).cast("long")).unionByName(opened)
     q = _q("qty")
     damaged = true_or_false(F.col("damaged"))
 
@@ -245,7 +258,7 @@ def scan_log_rows(allocated: DataFrame, new_lines: DataFrame, now: dt.datetime)
     )
 
 
-def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> DataFrame:
+def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime, every: bool = False) -> DataFrame:
     """Posted state of every line with at least one accepted scan.
 
     Balances grow by the scans' sums; damage grows only when a scan is damaged;
@@ -254,6 +267,9 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
     New operator tokens are appended to ``user_ids`` in arrival order after the
     stored tokens (without the placeholder '0').
 
+    With ``every`` the other lines come too, as they are, and ``posted`` tells
+    them apart. That gives the next line table in one pass over the lines.
+
     ``allocated`` is read twice (balances and tokens); pass a written table
     (as the posting job does) rather than an unmaterialized allocation plan.
     """
@@ -277,7 +293,7 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
         .groupBy("line_id", "_tok").agg(F.min("seq").alias("_first"))
         .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("_first", "_tok"))).alias("_toks"))
     )
-    joined = lines.join(sums, F.col("id") == F.col("line_id")).drop("line_id") \
+    joined = lines.join(sums.withColumnRenamed("line_id", "id"), "id", "left" if every else "inner") \
         .join(tokens.withColumnRenamed("line_id", "id"), "id", "left")
     stored = F.filter(F.coalesce(F.col("user_ids"), F.array().cast("array<string>")), lambda t: t != "0")
     new_tokens = F.transform(F.coalesce(F.col("_toks"), F.array()), lambda s: s["_tok"])
@@ -285,30 +301,29 @@ def post_scans(lines: DataFrame, allocated: DataFrame, now: dt.datetime) -> Data
     def plus(c: str, add: str) -> Column:
         return (F.coalesce(F.col(c), _zero()) + F.coalesce(F.col(add), _zero())).cast(schemas.QTY)
 
-    return joined.select(
-        "id", "reference", "waybill", "pn",
-        F.col("_last.description").alias("description"),
-        F.col("_last.position").alias("position"),
-        F.col("_last.class_code").alias("class_code"),
-        "qty",
-        plus("revised_qty", "_add_rev").alias("revised_qty"),
-        plus("standard_qty", "_add_std").alias("standard_qty"),
-        plus("excess_qty", "_add_exc").alias("excess_qty"),
-        plus("undeclared_qty", "_add_und").alias("undeclared_qty"),
-        F.when(F.col("_add_dmg").isNotNull(), plus("damaged_qty", "_add_dmg"))
-        .otherwise(F.col("damaged_qty")).alias("damaged_qty"),
-        F.greatest(F.coalesce(F.col("volume"), F.lit(0)), F.col("_max_vol")).cast("int").alias("volume"),
-        "operator_id", "process_lines", "criticality",
-        F.lit("F").alias("print_flag"),
-        F.when(F.col("_last._dmg"), F.lit("A")).otherwise(F.lit("N")).alias("label_type"),
-        "grn", "grn1", "grn3", "aaf", "rnc", "process_date", "created_at",
-        F.coalesce(F.col("started_at"), now_col).alias("started_at"),
-        "ended_at",
-        F.concat(stored, F.array_except(new_tokens, stored)).alias("user_ids"),
-        "input_type", "aaf_updated_at",
-        F.lit("A").alias("status"),
-        now_col.alias("updated_at"),
-    )
+    new = {
+        "description": F.col("_last.description"),
+        "position": F.col("_last.position"),
+        "class_code": F.col("_last.class_code"),
+        "revised_qty": plus("revised_qty", "_add_rev"),
+        "standard_qty": plus("standard_qty", "_add_std"),
+        "excess_qty": plus("excess_qty", "_add_exc"),
+        "undeclared_qty": plus("undeclared_qty", "_add_und"),
+        "damaged_qty": F.when(F.col("_add_dmg").isNotNull(), plus("damaged_qty", "_add_dmg"))
+        .otherwise(F.col("damaged_qty")),
+        "volume": F.greatest(F.coalesce(F.col("volume"), F.lit(0)), F.col("_max_vol")).cast("int"),
+        "print_flag": F.lit("F"),
+        "label_type": F.when(F.col("_last._dmg"), F.lit("A")).otherwise(F.lit("N")),
+        "started_at": F.coalesce(F.col("started_at"), now_col),
+        "user_ids": F.concat(stored, F.array_except(new_tokens, stored)),
+        "status": F.lit("A"),
+        "updated_at": now_col,
+    }
+    if not every:
+        return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in POSTED_LINE])
+    posted = F.col("_last").isNotNull()
+    return joined.select(*[F.when(posted, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c)
+                           for c in lines.columns], posted.alias("posted"))
 
 
 def replace_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataFrame:
@@ -323,40 +338,46 @@ def replace_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataF
         for c in table.columns])
 
 
-def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime
-                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime,
+                 materialize: Materialize = as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cancel listed label rows (column ``log_id``).
 
     A listed live row subtracts its five quantities (NULL as 0) from its line;
     several rows of one line subtract their sum. Every listed row, deleted ones
     included, is marked 'E' with the timestamp, so a repeat only refreshes it.
     Later scans are not reallocated. Returns ``(next_lines, next_scan_log,
-    changed_lines)``.
+    changed_lines)``. ``materialize`` may write what several outputs read: the
+    listed ids, the changes per line, and the next lines. The first two are
+    mostly small; once written their size is known, so Spark need not shuffle
+    the tables that they are joined to.
     """
     now_col = ntz(now)
-    listed = log_ids.select(F.col("log_id").alias("id")).distinct().withColumn("_listed", F.lit(True))
+    listed = materialize(log_ids.select(F.col("log_id").alias("id")).distinct(), "listed_labels").withColumn(
+        "_listed", F.lit(True))
     marked = scan_log.join(listed, "id", "left")
     live_listed = marked.filter(F.col("_listed").isNotNull() & is_live("status"))
     delta = live_listed.groupBy(F.col("line_id").alias("id")).agg(
         *[F.sum(F.coalesce(F.col(c), _zero())).alias(f"_d_{c}") for c in QUANTITIES]
     )
-    changed = _apply_delta(lines, delta, sign=-1)
+    next_lines, changed = _apply_delta(lines, materialize(delta, "line_changes"), -1, materialize)
     next_log = marked.select(
         *[F.when(F.col("_listed").isNotNull(), F.lit("E")).otherwise(F.col("status")).alias("status")
           if c == "status" else
           F.when(F.col("_listed").isNotNull(), now_col).otherwise(F.col("updated_at")).alias("updated_at")
           if c == "updated_at" else F.col(c) for c in scan_log.columns]
     )
-    return replace_rows(lines, changed), next_log, changed
+    return next_lines, next_log, changed
 
 
-def _apply_delta(lines: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
-    """Lines touched by ``delta`` with their five quantities moved by it (NULL as 0)."""
-    touched = lines.join(delta, "id")
-    out = touched
-    for c in QUANTITIES:
-        out = out.withColumn(c, (F.coalesce(F.col(c), _zero()) + F.lit(sign) * F.col(f"_d_{c}")).cast(schemas.QTY))
-    return out.select(*lines.columns)
+def _apply_delta(lines: DataFrame, delta: DataFrame, sign: int, materialize: Materialize
+                 ) -> tuple[DataFrame, DataFrame]:
+    """All lines with the quantities moved by ``delta`` (NULL as 0) where it has the line, and those lines alone."""
+    touched = F.col(f"_d_{QUANTITIES[0]}").isNotNull()
+    moved = materialize(lines.join(delta, "id", "left").select(*[
+        F.when(touched, F.coalesce(F.col(c), _zero()) + F.lit(sign) * F.col(f"_d_{c}")).otherwise(F.col(c))
+        .cast(schemas.QTY).alias(c) if c in QUANTITIES else F.col(c) for c in lines.columns],
+        touched.alias("_touched")), "receipt_lines")
+    return moved.select(*lines.columns), moved.filter("_touched").select(*lines.columns)
 
 
 def recounted_labels(scan_log: DataFrame, classified: DataFrame) -> DataFrame:
@@ -385,8 +406,8 @@ def after_cancelling(lines: DataFrame, changes: DataFrame) -> DataFrame:
         if c in QUANTITIES else F.col(c) for c in lines.columns])
 
 
-def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime
-                  ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime,
+                  materialize: Materialize = as_is) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Restore cancelled label rows (column ``log_id``).
 
     A listed row succeeds when it is marked 'E' and its line exists: its five
@@ -394,6 +415,7 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
     Live, NULL-status, unknown or orphaned rows fail and change nothing.
     Returns ``(next_lines, next_scan_log, changed_lines, results)`` where
     results has ``log_id``, ``restored`` and ``line_id`` (NULL on failure).
+    ``materialize`` may write what several outputs read, as in ``cancel_scans``.
     """
     now_col = ntz(now)
     commands = log_ids.select("log_id").distinct()
@@ -402,14 +424,14 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
         .join(lines.select(F.col("id").alias("line_id")), "line_id", "left_semi")
         .select(F.col("id").alias("log_id"), "line_id", *QUANTITIES)
     )
-    ok = commands.join(candidates, "log_id")
+    ok = materialize(commands.join(candidates, "log_id"), "restored_labels")
     results = commands.join(ok.select("log_id", "line_id"), "log_id", "left").select(
         "log_id", F.col("line_id").isNotNull().alias("restored"), "line_id"
     )
     delta = ok.groupBy(F.col("line_id").alias("id")).agg(
         *[F.sum(F.coalesce(F.col(c), _zero())).alias(f"_d_{c}") for c in QUANTITIES]
     )
-    changed = _apply_delta(lines, delta, sign=1)
+    next_lines, changed = _apply_delta(lines, materialize(delta, "line_changes"), 1, materialize)
     flags = ok.select(F.col("log_id").alias("id"), F.lit(True).alias("_ok"))
     next_log = scan_log.join(flags, "id", "left").select(
         *[F.when(F.col("_ok").isNotNull(), F.lit("A")).otherwise(F.col("status")).alias("status")
@@ -417,7 +439,7 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
           F.when(F.col("_ok").isNotNull(), now_col).otherwise(F.col("updated_at")).alias("updated_at")
           if c == "updated_at" else F.col(c) for c in scan_log.columns]
     )
-    return replace_rows(lines, changed), next_log, changed, results
+    return next_lines, next_log, changed, results
 
 
 def rebuild_balances(lines: DataFrame, scan_log: DataFrame) -> DataFrame:

@@ -108,6 +108,16 @@ def test_batch_plans_have_no_python_udf_or_cartesian_product(spark, tables, name
         assert banned not in plan, (name, banned)
 
 
+def test_only_counts_that_open_lines_look_for_their_ids(spark):
+    from tests.builders import line, rows_df, scan
+    now = __import__("datetime").datetime(2026, 7, 1)
+    scans = rows_df(spark, "scans", [scan(1, 1, 3), scan(2, 0, 2)])
+    counts = ledger.allocate_scans(scans, rows_df(spark, "receipt_lines", [line(1, 10)])).localCheckpoint()
+    rows = ledger.scan_log_rows(counts, ledger.undeclared_lines(scans, 50, now).localCheckpoint(), now)
+    assert {r["seq"]: r["line_id"] for r in rows.collect()} == {1: 1, 2: 51}
+    assert "Union" in _plan(rows)
+
+
 def test_report_filters_reach_the_parquet_scan(spark):
     plan = _plan(report_jobs.part_line_search(spark, sf_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(pn), IsNotNull(status), Not(EqualTo(status,E)), EqualTo(pn," in plan
