@@ -146,10 +146,11 @@ def scan_posting_report(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         rows = numbered_label_rows(t, allocated, new_lines, cfg.RUN_TIME)
         store.add_rows(conform(rows, "scan_log"), "scan_log", t.folders("scan_log"))
-        posted = store.publish(ledger.post_scans(t.receipt_lines, allocated, cfg.RUN_TIME), "posted_lines")
-        next_lines = ledger.replace_rows(t.receipt_lines, conform(posted, "receipt_lines")).unionByName(
-            conform(new_lines, "receipt_lines"))
-        store.publish(next_lines, "receipt_lines")
+        posted = conform(ledger.post_scans(t.receipt_lines, allocated, cfg.RUN_TIME, every=True), "receipt_lines",
+                         keep=["posted"])
+        next_lines = store.publish(posted.unionByName(
+            conform(new_lines.withColumn("posted", F.lit(False)), "receipt_lines", keep=["posted"])), "receipt_lines")
+        posted = store.publish(next_lines.filter("posted").drop("posted"), "posted_lines")
     actions = allocated.select(
         F.lit("scan_posting").alias("operation"),
         F.when(F.col("outcome") == "new_line", "inserted").when(F.col("outcome") == "allocated", "updated")

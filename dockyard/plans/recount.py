@@ -31,14 +31,12 @@ def recount_shipments(t: Tables, now: dt.datetime) -> tuple[DataFrame, DataFrame
     lines = ledger.after_cancelling(t.receipt_lines, changes)
 
     lowered = changes.select(F.col("id").alias("line_id"), F.col("_d_revised_qty").alias("_less"))
-    opened = classified.join(lowered, "line_id", "left").withColumn(
-        "_b0", (F.col("_b0") - F.coalesce("_less", F.lit(0))).cast(classified.schema["_b0"].dataType)).drop("_less")
-    allocated = store.publish(ledger.allocate_classified(opened), "scan_allocation")
+    allocated = store.publish(ledger.allocate_classified(classified, lowered=lowered), "scan_allocation")
     new_lines = store.publish(ledger.undeclared_lines(t.scans, max_id(t.receipt_lines), now), "undeclared_lines")
-    posted = store.publish(conform(ledger.post_scans(lines, allocated, now), "receipt_lines"), "posted_lines")
-
-    next_lines = ledger.replace_rows(lines, posted).unionByName(conform(new_lines, "receipt_lines"))
-    next_lines = store.publish(next_lines, "receipt_lines")
+    posted = conform(ledger.post_scans(lines, allocated, now, every=True), "receipt_lines", keep=["posted"])
+    next_lines = store.publish(posted.unionByName(
+        conform(new_lines.withColumn("posted", F.lit(False)), "receipt_lines", keep=["posted"])), "receipt_lines")
+    store.publish(next_lines.filter("posted").drop("posted"), "posted_lines")
     marked = flagged.select(*[
         F.when(F.col("cancelled"), value).otherwise(F.col(c)).alias(c)
         if (value := {"status": F.lit("E"), "updated_at": ntz(now)}.get(c)) is not None else F.col(c)

@@ -108,6 +108,23 @@ def test_batch_plans_have_no_python_udf_or_cartesian_product(spark, tables, name
         assert banned not in plan, (name, banned)
 
 
+def _stored_lines(spark, folder):
+    from tests.builders import line, rows_df
+    rows_df(spark, "receipt_lines", [line(1, 10, revised=4), line(2, 5)]).write.parquet(str(folder / "lines"))
+    return spark.read.parquet(str(folder / "lines"))
+
+
+def test_posting_gives_all_lines_in_one_pass(spark, tmp_path):
+    from tests.builders import rows_df, scan
+    now = __import__("datetime").datetime(2026, 7, 1)
+    stored = _stored_lines(spark, tmp_path)
+    counts = ledger.allocate_scans(rows_df(spark, "scans", [scan(1, 1, 3)]), stored).localCheckpoint()
+    lines = ledger.post_scans(stored, counts, now, every=True)
+    assert _plan(lines).count("FileScan") == 1
+    assert {r["id"]: (r["posted"], r["revised_qty"]) for r in lines.collect()} == {1: (True, 7), 2: (False, 0)}
+    assert [r["id"] for r in ledger.post_scans(stored, counts, now).collect()] == [1]
+
+
 def test_only_counts_that_open_lines_look_for_their_ids(spark):
     from tests.builders import line, rows_df, scan
     now = __import__("datetime").datetime(2026, 7, 1)
