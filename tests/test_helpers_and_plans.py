@@ -114,6 +114,21 @@ def _stored_lines(spark, folder):
     return spark.read.parquet(str(folder / "lines"))
 
 
+def _label_rows(spark):
+    from decimal import Decimal
+    from tests.builders import rows_df
+    return rows_df(spark, "scan_log", [dict(id=11, line_id=1, reference="R1", waybill="W1", pn="P1",
+                                            revised_qty=Decimal(3), status="I")])
+
+
+def test_cancelling_reads_the_lines_once(spark, tmp_path):
+    now = __import__("datetime").datetime(2026, 7, 1)
+    ids = spark.createDataFrame([(11,)], "log_id long")
+    lines, _log, _changed = ledger.cancel_scans(_stored_lines(spark, tmp_path), _label_rows(spark), ids, now)
+    assert _plan(lines).count("FileScan") == 1
+    assert {r["id"]: r["revised_qty"] for r in lines.collect()} == {1: 1, 2: 0}
+
+
 def test_posting_gives_all_lines_in_one_pass(spark, tmp_path):
     from tests.builders import rows_df, scan
     now = __import__("datetime").datetime(2026, 7, 1)
