@@ -42,6 +42,8 @@ from dockyard.operators.inbound import Materialize, as_is
 
 LINE_KEY = ["reference", "waybill", "pn"]
 QUANTITIES = ["revised_qty", "standard_qty", "excess_qty", "undeclared_qty", "damaged_qty"]
+# Words of 64 bits in which `join_few` marks keys; a power of two.
+KEY_WORDS = 1 << 17
 # Columns of a posted line.
 POSTED_LINE = [
     "id", "reference", "waybill", "pn", "description", "position", "class_code", "qty", "revised_qty", "standard_qty",
@@ -338,6 +340,23 @@ def replace_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataF
         for c in table.columns])
 
 
+def join_few(table: DataFrame, few: DataFrame, key: str = "id") -> DataFrame:
+    """Left join of a large table with ``few``, which has rows for a small part of its keys.
+
+    The hashes of those keys set bits in a broadcast table of bounded size. Rows
+    whose bit is not set have no match and are not shuffled; the others are
+    joined by key. With very many keys most bits are set and most rows are joined.
+    """
+    place = F.xxhash64(F.col(key).try_cast(table.schema[key].dataType))
+    word, bit = place.bitwiseAND(F.lit(KEY_WORDS - 1)), F.shiftrightunsigned(place, 58).cast("int")
+    marks = few.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    looked_up = table.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    may_match = F.coalesce(F.bit_get("_marks", bit) == 1, F.lit(False))
+    joined = looked_up.filter(may_match).select(*table.columns).join(few, key, "left")
+    return looked_up.filter(~may_match).select(*table.columns).unionByName(joined, allowMissingColumns=True)
+
+
 def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now: dt.datetime,
                  materialize: Materialize = as_is) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cancel listed label rows (column ``log_id``).
@@ -354,7 +373,7 @@ def cancel_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now:
     now_col = ntz(now)
     listed = materialize(log_ids.select(F.col("log_id").alias("id")).distinct(), "listed_labels").withColumn(
         "_listed", F.lit(True))
-    marked = scan_log.join(listed, "id", "left")
+    marked = join_few(scan_log, listed)
     live_listed = marked.filter(F.col("_listed").isNotNull() & is_live("status"))
     delta = live_listed.groupBy(F.col("line_id").alias("id")).agg(
         *[F.sum(F.coalesce(F.col(c), _zero())).alias(f"_d_{c}") for c in QUANTITIES]
@@ -433,7 +452,7 @@ def restore_scans(lines: DataFrame, scan_log: DataFrame, log_ids: DataFrame, now
     )
     next_lines, changed = _apply_delta(lines, materialize(delta, "line_changes"), 1, materialize)
     flags = ok.select(F.col("log_id").alias("id"), F.lit(True).alias("_ok"))
-    next_log = scan_log.join(flags, "id", "left").select(
+    next_log = join_few(scan_log, flags).select(
         *[F.when(F.col("_ok").isNotNull(), F.lit("A")).otherwise(F.col("status")).alias("status")
           if c == "status" else
           F.when(F.col("_ok").isNotNull(), now_col).otherwise(F.col("updated_at")).alias("updated_at")

@@ -129,6 +129,25 @@ def test_cancelling_reads_the_lines_once(spark, tmp_path):
     assert {r["id"]: r["revised_qty"] for r in lines.collect()} == {1: 1, 2: 0}
 
 
+def test_marking_a_few_labels_shuffles_few_rows(spark, tmp_path, monkeypatch):
+    spark.range(20_000).selectExpr("id", "id AS line_id").write.parquet(str(tmp_path / "labels"))
+    table = spark.read.parquet(str(tmp_path / "labels"))
+    few = spark.createDataFrame([(i, True) for i in (5, 70, 19_999, 30_000)], "id int, listed boolean")
+    seen = spark.sparkContext.accumulator(0)
+
+    def joined(df, other, *args, of=type(table).join):
+        if other is few:
+            seen.add(df.count())
+        return of(df, other, *args)
+
+    monkeypatch.setattr(type(table), "join", joined)
+    rows = ledger.join_few(table, few).collect()
+    assert 3 <= seen.value < 100
+    assert len(rows) == 20_000 and {r["id"] for r in rows if r["listed"]} == {5, 70, 19_999}
+    monkeypatch.setattr(ledger, "KEY_WORDS", 1)
+    assert sorted(ledger.join_few(table, few).collect()) == sorted(rows)
+
+
 def test_posting_gives_all_lines_in_one_pass(spark, tmp_path):
     from tests.builders import rows_df, scan
     now = __import__("datetime").datetime(2026, 7, 1)
